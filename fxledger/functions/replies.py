@@ -56,14 +56,19 @@ def rate_entries(rates_text) -> Column:
         entries,
         lambda e: F.coalesce(F.isnan(e["value"]) | (F.abs(e["value"]) == F.lit(float("inf"))), F.lit(False)),
     )
-    last_per_code = F.transform(
-        F.array_distinct(F.map_keys(parsed)),
-        lambda k: F.struct(
-            k.alias("key"),
-            F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"].alias("value"),
-        ),
+    keys = F.map_keys(parsed)
+    distinct_keys = F.array_distinct(keys)
+    # Only a reply that repeats a code pays for the per-code scan.
+    last_per_code = F.when(F.size(distinct_keys) == F.size(keys), entries).otherwise(
+        F.transform(
+            distinct_keys,
+            lambda k: F.struct(
+                k.alias("key"),
+                F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"].alias("value"),
+            ),
+        )
     )
-    return F.when(F.json_object_keys(_col(rates_text)).isNotNull() & ~non_number, last_per_code)
+    return F.when(parsed.isNotNull() & ~non_number, last_per_code)
 
 
 def pivot_present(entries, pivot: str = PIVOT_CURRENCY) -> Column:

@@ -11,4 +11,6 @@ def reference_sql(name: str) -> str:
     """Text of the DuckDB query ``<name>.sql`` kept beside the jobs.  Each states,
     independently of the Spark code, what a job returns over the input tables
     registered as views under their own names; the test suite compares both."""
-    return (Path(__file__).with_name(f"{name}.sql")).read_text()
+    text = Path(__file__).with_name(f"{name}.sql").read_text()
+    # Statements over provider replies share the routing rules, kept once.
+    return text.replace("{{routed_replies}}", Path(__file__).with_name("_routed_replies.sql").read_text())

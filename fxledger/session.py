@@ -1,10 +1,11 @@
-"""Where jobs keep intermediate and default outputs.
+"""Where jobs keep intermediate and default outputs, and the run stamp.
 
 Jobs that are not given an output location write under the shared folder the
 cluster names in ``spark.checkpoint.dir``, in a new sub-folder per run, so every
 executor sees the same files and lineage can be cut by reading them back.
 """
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,3 +27,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/fxledger/{name}-{uuid.uuid4().hex}"
+
+
+def run_stamp(stamp: str | None = None) -> str:
+    """The ``updated_at`` text of a run: ``stamp`` when given, else the current UTC
+    time to the second.  Taken once per run, so every row and every task retry
+    carries the same value."""
+    if stamp is not None:
+        return stamp
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def utc_today() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")

@@ -32,11 +32,17 @@ def _norm(v):
         return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
+def spark_rows(df):
+    """Rows of a Spark result, fetched through Arrow."""
+    table = df.toArrow()
+    return list(zip(*[table.column(i).to_pylist() for i in range(table.num_columns)]))
+
+
 def norm_rows(rows):
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
@@ -44,7 +50,7 @@ def norm_rows(rows):
 def assert_same(df, sql: str, tables_dir: str):
     names, expected = duck_rows(sql, tables_dir)
     assert df.columns == names, (df.columns, names)
-    got = norm_rows(df.collect())
+    got = norm_rows(spark_rows(df))
     want = norm_rows(expected)
     missing = want - got
     extra = got - want
