@@ -12,5 +12,10 @@ def reference_sql(name: str) -> str:
     independently of the Spark code, what a job returns over the input tables
     registered as views under their own names; the test suite compares both."""
     text = Path(__file__).with_name(f"{name}.sql").read_text()
-    # Statements over provider replies share the routing rules, kept once.
-    return text.replace("{{routed_replies}}", Path(__file__).with_name("_routed_replies.sql").read_text())
+    # Shared CTEs (reply routing, statement parsing) are kept once, in _<part>.sql
+    # files, and written into a statement where it says {{<part>}}.
+    for part in ("routed_replies", "statement", "converted_legs"):
+        marker = "{{" + part + "}}"
+        if marker in text:
+            text = text.replace(marker, Path(__file__).with_name(f"_{part}.sql").read_text().strip())
+    return text

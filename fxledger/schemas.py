@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BooleanType,
     DoubleType,
+    FloatType,
     IntegerType,
     LongType,
     StringType,
@@ -89,3 +90,16 @@ TABLES = {
     "fx_responses": FX_RESPONSES,
     "stored_rates": RATES,
 }
+
+# Converted statement lines: statement columns with value_date moved last, then
+# both legs' rates and converted amounts (32-bit in the compat arithmetic).
+CONVERTED = StructType(
+    [StructField(n, StringType()) for n in STATEMENT_COLUMNS if n != "value_date"]
+    + [
+        StructField("value_date", StringType()),
+        StructField("withdrawal_sgd", DoubleType()),
+        StructField("deposit_sgd", DoubleType()),
+        StructField("deposit_sgd_amt", FloatType()),
+        StructField("withdrawal_sgd_amt", FloatType()),
+    ]
+)
