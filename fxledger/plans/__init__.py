@@ -14,7 +14,7 @@ def reference_sql(name: str) -> str:
     text = Path(__file__).with_name(f"{name}.sql").read_text()
     # Shared CTEs (reply routing, statement parsing) are kept once, in _<part>.sql
     # files, and written into a statement where it says {{<part>}}.
-    for part in ("routed_replies", "statement", "converted_legs"):
+    for part in ("routed_replies", "statement", "converted_legs", "rule_checks"):
         marker = "{{" + part + "}}"
         if marker in text:
             text = text.replace(marker, Path(__file__).with_name(f"_{part}.sql").read_text().strip())
