@@ -45,12 +45,18 @@ def decode_body(body) -> Column:
     return F.from_json(_col(body), BODY_SCHEMA)
 
 
-def rate_entries(rates_text) -> Column:
-    """``array<struct<key, value>>`` of a ``rates`` object, one entry per distinct
-    code with the last value given for it.  NULL when ``rates`` is not an object,
-    or when some value is not a number or null (strings such as ``"NaN"`` that the
-    JSON reader would accept as a number count as non-numbers)."""
-    parsed = F.from_json(_col(rates_text), RATES_SCHEMA)
+def parse_rates(rates_text) -> Column:
+    """``map<string,double>`` of a ``rates`` object; NULL when ``rates`` is not an
+    object or some value is neither a number nor null.  Repeated codes are kept."""
+    return F.from_json(_col(rates_text), RATES_SCHEMA)
+
+
+def entries_of(rates_map) -> Column:
+    """``array<struct<key, value>>`` of a parsed rates map, one entry per distinct
+    code with the last value given for it; NULL when the map is NULL or holds a
+    value that is not a finite number (strings such as ``"NaN"`` that the JSON
+    reader would accept as a number count as non-numbers)."""
+    parsed = _col(rates_map)
     entries = F.map_entries(parsed)
     non_number = F.exists(
         entries,
@@ -71,6 +77,11 @@ def rate_entries(rates_text) -> Column:
     return F.when(parsed.isNotNull() & ~non_number, last_per_code)
 
 
+def rate_entries(rates_text) -> Column:
+    """Deduplicated rate entries straight from the ``rates`` JSON text."""
+    return entries_of(parse_rates(rates_text))
+
+
 def pivot_present(entries, pivot: str = PIVOT_CURRENCY) -> Column:
     return F.coalesce(F.exists(_col(entries), lambda e: e["key"] == F.lit(pivot)), F.lit(False))
 

@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 
 from fxledger.config import PIVOT_CURRENCY
 from fxledger.functions.dates import month_part, year_part
-from fxledger.functions.replies import body_keys, decode_body, rate_entries, route_from_parts
+from fxledger.functions.replies import body_keys, decode_body, entries_of, parse_rates, route_from_parts
 
 
 def decode_replies(responses: DataFrame, pivot: str = PIVOT_CURRENCY) -> DataFrame:
     """Add ``decoded`` (typed top-level fields), ``rate_entries`` (one entry per
     distinct code, last value kept; NULL when ``rates`` is unusable) and ``route``."""
-    decoded = responses.select(
-        "*",
-        body_keys("body").alias("body_keys"),
-        decode_body("body").alias("decoded"),
-    ).select("*", rate_entries(F.col("decoded.rates")).alias("rate_entries"))
+    # Each stage is its own projection, so the JSON is parsed once per reply and
+    # the later expressions read the parsed columns.
+    decoded = (
+        responses.select("*", body_keys("body").alias("body_keys"), decode_body("body").alias("decoded"))
+        .select("*", parse_rates(F.col("decoded.rates")).alias("_rates_map"))
+        .select("*", entries_of("_rates_map").alias("rate_entries"))
+        .drop("_rates_map")
+    )
     return decoded.select(
         "*", route_from_parts("http_status", "body_keys", "rate_entries", pivot).alias("route")
     ).drop("body_keys")
