@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.config import RATE_COLUMNS
-from fxledger.operators import rate_series
+from fxledger.operators import forecast, rate_series
 from fxledger.operators.joins import lookup_join
 from fxledger.operators.replies import current_rates
 from fxledger.sources import rate_store
@@ -89,3 +89,24 @@ def rate_spike_flags(spark: SparkSession, tables_dir: str, threshold_pct: float
 def fill_rate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each currency's last known rate carried over days without rates."""
     return rate_series.fill_forward(_current(spark, tables_dir))
+
+
+def rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily SGD-based rate per code from both sources: the current ingested reply
+    where a day has one, else the store's latest non-NULL stored rate."""
+    ingested = _current(spark, tables_dir).select("run_date", "target_currency", F.col("rates_base_sgd").alias("rate_sgd"))
+    stored = (
+        read_store(spark, tables_dir)
+        .where(F.col("rates_base_sgd").isNotNull())
+        .groupBy("run_date", "target_currency")
+        .agg(F.max_by("rates_base_sgd", "updated_at").alias("rate_sgd"))
+    )
+    ingested_days = ingested.select(F.col("run_date").alias("_d")).distinct()
+    older = lookup_join(stored, ingested_days, F.col("run_date") == F.col("_d"), "left_anti")
+    return ingested.unionByName(older)
+
+
+def rate_forecast_next_day(spark: SparkSession, tables_dir: str, window: int = 30) -> DataFrame:
+    """Next-day SGD-based rate per currency from a log-linear fit over its last
+    ``window`` observed days."""
+    return forecast.next_day(rate_history(spark, tables_dir), window)
