@@ -25,9 +25,15 @@ def decode_replies(responses: DataFrame, pivot: str = PIVOT_CURRENCY) -> DataFra
         .select("*", entries_of("_rates_map").alias("rate_entries"))
         .drop("_rates_map")
     )
-    return decoded.select(
+    routed = decoded.select(
         "*", route_from_parts("http_status", "body_keys", "rate_entries", pivot).alias("route")
     ).drop("body_keys")
+    # Fence: the optimizer would push a later filter on ``route`` below these
+    # projections and inline the whole decoding into the filter condition,
+    # parsing each body several times.  Filters cannot move below a generator
+    # that produces the columns they test, so the decoded row is re-emitted
+    # through a one-element ``inline``.
+    return routed.select(F.inline(F.array(F.struct(*[F.col(c) for c in routed.columns]))))
 
 
 def route_replies(responses: DataFrame, pivot: str = PIVOT_CURRENCY) -> DataFrame:
