@@ -110,3 +110,9 @@ def rate_forecast_next_day(spark: SparkSession, tables_dir: str, window: int = 3
     """Next-day SGD-based rate per currency from a log-linear fit over its last
     ``window`` observed days."""
     return forecast.next_day(rate_history(spark, tables_dir), window)
+
+
+def rate_forecast_backtest(spark: SparkSession, tables_dir: str, window: int = 30) -> DataFrame:
+    """Per currency: mean one-day-ahead error of the forecast and of the naive
+    forecast (tomorrow equals today) over the held-out days of the history."""
+    return forecast.backtest(rate_history(spark, tables_dir), window)
