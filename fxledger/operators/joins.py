@@ -45,6 +45,8 @@ def lookup_join(
     if broadcast:
         return facts.join(F.broadcast(lookup), conds, how)
     salted_facts = facts.withColumn("_salt_f", (F.rand(17) * salt_buckets).cast("int"))
-    salted_lookup = lookup.withColumn("_salt_l", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    # The size check said the lookup is too large to ship; a sort-merge join is
+    # stated explicitly so that a low size estimate cannot turn it into a broadcast.
+    salted_lookup = lookup.withColumn("_salt_l", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))).hint("merge")
     joined = salted_facts.join(salted_lookup, conds + [F.col("_salt_f") == F.col("_salt_l")], how)
     return joined.drop("_salt_f", "_salt_l")
