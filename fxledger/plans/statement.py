@@ -14,7 +14,7 @@ from fxledger.operators.legs import statement_legs
 from fxledger.operators.replies import ok_replies
 from fxledger.operators.statement import RULES, clean_statement, row_copies, rule_checks, split_by_currency, with_reasons
 from fxledger.session import run_folder
-from fxledger.sources.statement_files import field_count_errors, parse_statement_lines
+from fxledger.sources.statement_files import field_count_errors, parse_statement_lines, read_statement_csv
 from fxledger.sources.tables import read_table
 
 
@@ -36,6 +36,18 @@ def land_statement(
     return spark.read.parquet(output)
 
 
+def land_csv(
+    spark: SparkSession,
+    csv_path: str,
+    output: str,
+    save_mode: str = "errorifexists",
+) -> DataFrame:
+    """Land statement CSV files (header names, every column text, values unchanged)
+    as a Parquet folder; by default fail when the target exists."""
+    read_statement_csv(spark, csv_path).write.mode(save_mode).parquet(output)
+    return spark.read.parquet(output)
+
+
 def statement_line_field_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV records whose field count differs from their file's header."""
     return field_count_errors(read_table(spark, tables_dir, "statement_lines"))

@@ -141,3 +141,16 @@ def test_approximate_percentiles_rank_error(spark, request, which):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks, (c, q, v)
             assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n + 1e-9, (c, q)
+
+
+def test_land_csv_round_trips_text(spark, scratch):
+    path = os.path.join(scratch, "in.csv")
+    # made-up statement lines, one with a quoted comma and one with trailing spaces
+    with open(path, "w") as f:
+        f.write("txn_id,withdrawal_amt,withdrawal_currency\n")
+        f.write('T1,"1,000.00",USD \n')
+        f.write("T2,  12.00, EUR \n")
+    out = statement.land_csv(spark, path, os.path.join(scratch, "landed"))
+    assert sorted(tuple(r) for r in out.collect()) == [("T1", "1,000.00", "USD "), ("T2", "  12.00", " EUR ")]
+    with pytest.raises(Exception):
+        statement.land_csv(spark, path, os.path.join(scratch, "landed"))
