@@ -1,8 +1,5 @@
 import json
 
-import pytest
-from pyspark.sql import functions as F
-
 from fxledger.plans import fetch
 from fxledger.sources.provider import HttpTransport, fetch_and_store
 
