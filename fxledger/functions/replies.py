@@ -116,3 +116,28 @@ def route_from_parts(http_status, keys, entries, pivot: str = PIVOT_CURRENCY) ->
         .when(~has_pivot | (pivot_rate == 0), F.lit("bad_pivot"))
         .otherwise(F.lit("null_rate"))
     )
+
+
+# JSON types (as the VARIANT type names them) that each error field must have.
+ERROR_FIELD_TYPES = {
+    "error": ("BOOLEAN",),
+    "status": ("TINYINT", "SMALLINT", "INT", "BIGINT"),
+    "message": ("STRING",),
+    "description": ("STRING",),
+}
+
+
+def error_fields(body, decoded) -> list[Column]:
+    """``error, status, message, description`` of a reply body: a field's value
+    when it has the column's JSON type (boolean, integer, text, text), else NULL.
+    The types come from the body read as a VARIANT; a body that does not read as
+    one (it repeats a key) falls back to the typed JSON reader, which turns a
+    number or boolean in a text field into its text."""
+    body, decoded = _col(body), _col(decoded)
+    variant = F.try_parse_json(body)
+    out = []
+    for name, types in ERROR_FIELD_TYPES.items():
+        kind = F.schema_of_variant(F.try_variant_get(variant, f"$.{name}", "variant"))
+        typed = F.when(variant.isNull() | kind.isin(*types), decoded[name])
+        out.append(typed.alias(name))
+    return out

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fxledger.config import PIVOT_CURRENCY
 from fxledger.functions.dates import month_part, year_part
-from fxledger.functions.replies import body_keys, decode_body, entries_of, parse_rates, route_from_parts
+from fxledger.functions.replies import body_keys, decode_body, entries_of, error_fields, parse_rates, route_from_parts
 
 
 def decode_replies(responses: DataFrame, pivot: str = PIVOT_CURRENCY) -> DataFrame:
@@ -116,10 +116,7 @@ def error_rows(responses: DataFrame, stamp, pivot: str = PIVOT_CURRENCY) -> Data
     return decoded.select(
         "request_id",
         "run_date",
-        F.col("decoded.error").alias("error"),
-        F.col("decoded.status").alias("status"),
-        F.col("decoded.message").alias("message"),
-        F.col("decoded.description").alias("description"),
+        *error_fields("body", "decoded"),
         stamp_col.alias("updated_at"),
         year_part("run_date").alias("year"),
         month_part("run_date").alias("month"),

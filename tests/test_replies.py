@@ -22,3 +22,30 @@ CASES = [
 def test_reply_jobs_match_sql(spark, request, job, sql, which):
     tables = request.getfixturevalue(which)
     assert_same(getattr(replies, job)(spark, tables), reference_sql(sql), tables)
+
+
+def test_error_fields_need_their_json_type(spark, scratch):
+    import datetime as dt
+
+    from fxledger.operators.replies import error_rows
+
+    t = dt.datetime(2019, 1, 1)
+    # made-up provider replies with mistyped error fields
+    replies = spark.createDataFrame(
+        [
+            (1, "2019-01-01", t, 401, '{"error":true,"status":401,"message":"bad_key","description":"Key refused"}', None),
+            (2, "2019-01-02", t, 400, '{"error":"yes","status":"400","message":5,"description":null}', None),
+            (3, "2019-01-03", t, 429, '{"error":true,"status":429.0,"message":["x"],"description":{"a":1}}', None),
+            (4, "2019-01-04", t, 502, "<html>", None),
+            (5, "2019-01-05", t, None, None, "timeout"),
+        ],
+        "request_id bigint, run_date string, received_at timestamp, http_status int, body string, fetch_error string",
+    )
+    got = {r.request_id: (r.error, r.status, r.message, r.description, r.reason) for r in error_rows(replies, "s").collect()}
+    assert got == {
+        1: (True, 401, "bad_key", "Key refused", "provider_error"),
+        2: (None, None, None, None, "provider_error"),
+        3: (True, None, None, None, "provider_error"),
+        4: (None, None, None, None, "malformed_body"),
+        5: (None, None, None, None, "fetch_error"),
+    }
