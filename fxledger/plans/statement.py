@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fxledger.config import STATEMENT_COLUMNS
 from fxledger.functions.amounts import amount_as_double, amount_as_float
 from fxledger.functions.dates import statement_date, statement_day
+from fxledger.functions.rows import row_digest
 from fxledger.functions.text import blank_to_null, is_blank
 from fxledger.operators.joins import lookup_join
 from fxledger.operators.legs import statement_legs
@@ -95,8 +96,10 @@ def duplicate_statement_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conflicting_txn_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Line ids carried by two or more different lines (such as corrected re-sends)."""
-    copies = row_copies(_statement(spark, tables_dir).select(*STATEMENT_COLUMNS))
+    """Line ids carried by two or more different lines (such as corrected re-sends).
+    Rows are told apart by their digest, so only ids and digests are shuffled."""
+    keyed = _statement(spark, tables_dir).select("txn_id", row_digest().alias("_row"))
+    copies = keyed.groupBy("txn_id", "_row").agg(F.count(F.lit(1)).alias("copies"))
     return (
         copies.groupBy("txn_id")
         .agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows"))
@@ -123,14 +126,15 @@ def quarantine_bad_rows(
 
 
 def statement_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows failing each rule, all rows, and repeated rows (all rows minus distinct rows)."""
+    """Rows failing each rule, all rows, and repeated rows (all rows minus distinct
+    rows, counted over row digests)."""
     statement = _statement(spark, tables_dir).select(*STATEMENT_COLUMNS)
     checks = rule_checks(statement)
     counts = statement.agg(
         *[F.count(F.when(checks[r], F.lit(1))).alias(r) for r in RULES],
         F.count(F.lit(1)).alias("total_rows"),
     )
-    distinct_rows = statement.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    distinct_rows = statement.select(row_digest().alias("_row")).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     names = [*RULES, "total_rows"]
     per_rule = counts.select(
         F.inline(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).cast("bigint").alias("rows")) for n in names]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.config import STATEMENT_COLUMNS
+from fxledger.functions.rows import row_digest
 from fxledger.operators.conversion import COMPAT
 from fxledger.operators.joins import fits_broadcast
 from fxledger.operators.replies import current_rates
@@ -47,12 +47,6 @@ def stream_convert_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return convert_stream(spark, table_glob(tables_dir, "bank_txn"), rates, f"{root}/out", f"{root}/checkpoint")
 
 
-def row_key(columns=STATEMENT_COLUMNS):
-    """A 32-byte digest of all columns (NULL distinct from any text): the identity
-    of a statement row, kept in the de-duplication state instead of the row."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
-
-
 def dedupe_stream(
     spark: SparkSession,
     source: str,
@@ -64,7 +58,7 @@ def dedupe_stream(
     in.  The state holds one digest per row seen, in the checkpoint, so restarts
     never deliver a row twice."""
     lines = read_stream(spark, source, "bank_txn", max_files_per_trigger)
-    unique = lines.withColumn("_row_key", row_key()).dropDuplicates(["_row_key"]).drop("_row_key")
+    unique = lines.withColumn("_row_key", row_digest()).dropDuplicates(["_row_key"]).drop("_row_key")
     run_available(unique.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint))
     return spark.read.schema(BANK_TXN).parquet(output)
 
