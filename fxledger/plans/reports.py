@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fxledger.functions.amounts import amount_as_double
+from fxledger.operators.conversion import attach_leg_rate, rate_lookup
 from fxledger.operators.legs import legs_in_sgd, statement_legs
 from fxledger.operators.replies import current_rates
 from fxledger.sources.tables import read_table
@@ -67,3 +69,43 @@ def daily_converted_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         _sum_or_zero(F.when(~is_w, F.col("amount_sgd"))).alias("deposits_sgd"),
     )
     return totals.withColumn("net_sgd", F.col("deposits_sgd") - F.col("withdrawals_sgd"))
+
+
+def account_currency_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, currency (trimmed text) and value day: the day's net flow in
+    that currency (deposits minus withdrawals, native units), the open position
+    after it (running sum over the account's days in that currency), the day's
+    units-per-SGD rate and the open position's SGD value at that rate (NULL
+    without a usable rate).  Legs without a day, an amount or a currency are left
+    out.
+
+    Legs are summed per account, currency and day first, with map-side partial
+    aggregation, so a hot account is combined inside each task before the shuffle
+    and the running sum's window sorts at most one row per day for each account
+    and currency.  The rate lookup then joins only those daily rows."""
+    legs = statement_legs(read_table(spark, tables_dir, "bank_txn"), keep=("account_no",))
+    sign = F.when(F.col("leg") == F.lit("deposit"), F.lit(1.0)).otherwise(F.lit(-1.0))
+    signed = legs.select(
+        "account_no",
+        "value_date",
+        F.trim("currency").alias("currency"),
+        (sign * amount_as_double("amount_text")).alias("signed"),
+    ).where(
+        F.col("value_date").isNotNull() & F.col("signed").isNotNull() & (F.col("currency") != F.lit(""))
+    )
+    daily = signed.groupBy("account_no", "currency", "value_date").agg(F.sum("signed").alias("net_native"))
+    rates = rate_lookup(current_rates(read_table(spark, tables_dir, "fx_responses")))
+    daily = attach_leg_rate(daily, rates, "currency", "rate")
+    running = Window.partitionBy("account_no", "currency").orderBy("value_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    open_native = F.sum("net_native").over(running)
+    return daily.select(
+        "account_no",
+        "currency",
+        "value_date",
+        "net_native",
+        open_native.alias("open_native"),
+        "rate",
+        F.try_divide(open_native, F.col("rate")).alias("exposure_sgd"),
+    )

@@ -24,7 +24,13 @@ def test_conversion_jobs_match_sql(spark, request, which, job, sql):
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize(
     "job",
-    ["monthly_currency_totals", "account_monthly_flows", "top_accounts_by_volume", "daily_converted_totals"],
+    [
+        "monthly_currency_totals",
+        "account_monthly_flows",
+        "top_accounts_by_volume",
+        "daily_converted_totals",
+        "account_currency_exposure",
+    ],
 )
 def test_reports_match_sql(spark, request, which, job):
     tables = request.getfixturevalue(which)
