@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.config import RATE_COLUMNS
+from fxledger.functions.dates import utc_stamp
 from fxledger.operators import forecast, rate_series
 from fxledger.operators.joins import lookup_join
-from fxledger.operators.replies import current_rates
+from fxledger.operators.replies import current_rates, latest_per_day, ok_replies
 from fxledger.sources import rate_store
 from fxledger.sources.catalog import quoted, register_table
 from fxledger.sources.tables import read_table, table_path
@@ -66,6 +67,26 @@ def stored_vs_ingested_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("run_date", "target_currency", "stored_rate_usd", "ingested_rate_usd", rel.alias("rel_diff"))
 
 
+def stale_rate_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored days whose rates were written before the day's current usable reply
+    arrived, so a refresh would replace them: ``run_date``, ``stored_at`` (the
+    day's newest ``updated_at``), ``reply_at`` (the current reply's arrival, UTC,
+    to the second like the stored stamps) and its ``request_id``.
+
+    Both sides are reduced to one row per day with partial aggregation before
+    they meet, so the join holds days, not rate rows or replies."""
+    stored = read_table(spark, tables_dir, "stored_rates").groupBy("run_date").agg(F.max("updated_at").alias("stored_at"))
+    replies = ok_replies(read_table(spark, tables_dir, "fx_responses"))
+    current = latest_per_day(replies, ("request_id", "received_at")).select(
+        "run_date", utc_stamp("received_at").alias("reply_at"), "request_id"
+    )
+    return (
+        stored.join(current, "run_date")
+        .where(F.col("reply_at") > F.col("stored_at"))
+        .select("run_date", "stored_at", "reply_at", "request_id")
+    )
+
+
 def monthly_average_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly mean SGD-based rate per currency from the ingested daily rates."""
     return rate_series.monthly_averages(_current(spark, tables_dir))
