@@ -109,3 +109,27 @@ def account_currency_exposure(spark: SparkSession, tables_dir: str) -> DataFrame
         "rate",
         F.try_divide(open_native, F.col("rate")).alias("exposure_sgd"),
     )
+
+
+def position_revaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, currency and value day: the SGD gain or loss on the position
+    carried in from the account's previous day in that currency, from the move of
+    the rate between the two days (``carried_native / rate - previous exposure``).
+    The position does not change between flow days, so the revaluations of a
+    fully priced series add up to its whole revaluation.  NULL on an account's
+    first day in a currency and where either day lacks a usable rate.
+
+    Built on :func:`account_currency_exposure`; its lag uses the same window
+    partitioning and order, so Spark evaluates both in one sorted pass."""
+    exposure = account_currency_exposure(spark, tables_dir)
+    by_day = Window.partitionBy("account_no", "currency").orderBy("value_date")
+    carried = F.lag("open_native").over(by_day)
+    return exposure.select(
+        "account_no",
+        "currency",
+        "value_date",
+        carried.alias("carried_native"),
+        F.lag("rate").over(by_day).alias("previous_rate"),
+        "rate",
+        (F.try_divide(carried, F.col("rate")) - F.lag("exposure_sgd").over(by_day)).alias("revaluation_sgd"),
+    )
