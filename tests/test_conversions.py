@@ -127,3 +127,25 @@ def test_position_revaluation_on_built_tables(spark, scratch):
     assert reval["2019-01-02"][0] == 100.0 and math.isclose(reval["2019-01-02"][1], 25.0)
     assert reval["2019-01-03"] == (60.0, None)
     assert reval["2019-01-04"] == (70.0, None)
+
+
+def test_revaluations_add_up_to_the_final_exposure(spark, small_dir):
+    """Over a series priced on every day, the last SGD exposure equals each day's
+    flow at its own rate plus every revaluation since the first day."""
+    import math
+    from collections import defaultdict
+
+    exposure = reports.account_currency_exposure(spark, small_dir).collect()
+    reval = {(r.account_no, r.currency, r.value_date): r.revaluation_sgd for r in reports.position_revaluation(spark, small_dir).collect()}
+    series = defaultdict(list)
+    for r in exposure:
+        series[(r.account_no, r.currency)].append(r)
+    checked = 0
+    for key, days in series.items():
+        days.sort(key=lambda r: r.value_date)
+        if any(not r.rate for r in days):
+            continue
+        total = sum(r.net_native / r.rate for r in days) + sum(reval[(*key, r.value_date)] for r in days[1:])
+        assert math.isclose(total, days[-1].exposure_sgd, rel_tol=1e-9, abs_tol=1e-6), key
+        checked += 1
+    assert checked > 0
