@@ -107,22 +107,23 @@ class Words:
         return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
 
 
-def chunks(column: pa.Array | pa.ChunkedArray, lower: bool = True, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """The column's texts in chunks of about `limit` bytes; null reads as empty."""
+def chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
+    """The column's texts in chunks of about `limit` bytes and fewer than 2**16
+    texts; null reads as empty."""
     texts = column.cast(pa.binary()).to_pylist()
     first, size, part = 0, 0, []
     for i, text in enumerate(texts):
         text = text or b""
-        if part and size + len(text) > limit:
-            yield _chunk(first, part, lower)
+        if part and (size + len(text) > limit or len(part) == 0xFFFF):
+            yield _chunk(first, part)
             first, size, part = i, 0, []
         part.append(text)
         size += len(text) + 1
     if part:
-        yield _chunk(first, part, lower)
+        yield _chunk(first, part)
 
 
-def _chunk(first: int, texts: list[bytes], lower: bool) -> Chunk:
+def _chunk(first: int, texts: list[bytes]) -> Chunk:
     data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
     lengths = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
-    return Chunk(first, _lower()[data] if lower else data, np.cumsum(lengths) - lengths)
+    return Chunk(first, _lower()[data], np.cumsum(lengths) - lengths)
