@@ -110,7 +110,8 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Returns doc_id, held_out, lang_pred (the largest share; the first by name among
     equals), score (that share) and languages (all kept ones, largest first).  A null
-    text, or one without a letter, gets `und` with score 0."""
+    text, or one without a letter, gets `und` with score 0.  Where no language was
+    learned, all others get `mul`, also with score 0."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +123,9 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for chunk in chunks(batch.column("text"), limit):
                 slots, starts, bounds = _runs(chunk)
                 score = np.add.reduceat(model.log_p[slots], starts, axis=0) if len(starts) else np.zeros((0, len(model.languages)), np.float32)
-                if score.size:
+                if not model.languages:  # nothing was learned, so nothing is told apart
+                    predicted += [("mul", 0.0, [])] * len(chunk.starts)
+                elif score.size:
                     score = np.exp(np.maximum(score - score.max(axis=1, keepdims=True), -12))
                     for shares in mixtures(score, bounds):
                         predicted.append(_named(shares, model.languages))
