@@ -26,12 +26,12 @@ from fxledger.llm import tables
 from fxledger.llm.bytetext import NON_SPACE, Words, chunks, mix
 from fxledger.llm.components import connected_components
 
-BAND_ROWS = 6
+BAND_ROWS = 8
 #: Chance that a pair right at the threshold shares no band.
 MISS_CHANCE = 1e-5
-SKETCH_BITS = 1024
+SKETCH_BITS = 2048
 #: Standard deviations of its estimate that a pair may fall short by.
-SKETCH_MARGIN = 5.0
+SKETCH_MARGIN = 4.0
 SIGNATURE_SCHEMA = "doc_id bigint, n_shingles bigint, set_hash string, bands array<bigint>, sketch array<bigint>"
 
 
