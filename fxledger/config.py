@@ -40,10 +40,9 @@ LEGS = (
 # Default statement date pattern: two-digit day, English month abbreviation, two-digit year.
 STATEMENT_DATE_PATTERN = "dd-MMM-yy"
 
-# Largest rate lookup table (rows) that a join ships to every executor.
-# Rate tables grow with days x currencies, not with transactions; above this
-# the join falls back to a salted shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest lookup table (bytes, written as JSON text) that a join ships to every
+# executor.  Rate tables grow with days x currencies, not with transactions.
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
 
 # Provider request address; {day} is replaced by the yyyy-MM-dd day.  The access
 # key is never part of it: the transport adds it at request time.

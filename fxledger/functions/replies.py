@@ -25,30 +25,26 @@ from fxledger.config import PIVOT_CURRENCY
 
 ROUTES = ("fetch_error", "ok", "provider_error", "malformed_body", "bad_pivot", "null_rate")
 
-# Top-level fields read from a reply body.  ``rates`` is kept as raw JSON text so
-# that its shape can be checked before its values are typed.
-BODY_SCHEMA = "struct<rates:string, error:boolean, status:bigint, message:string, description:string>"
-RATES_SCHEMA = "map<string,double>"
+# Top-level fields read from a reply body.
+BODY_SCHEMA = "struct<rates:map<string,double>, error:boolean, status:bigint, message:string, description:string>"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def body_keys(body) -> Column:
-    """Top-level keys of the body, NULL when the body is not a JSON object."""
-    return F.json_object_keys(_col(body))
+def body_keys(body, decoded) -> Column:
+    """Top-level keys of the body, NULL when it did not decode."""
+    return F.when(_col(decoded).isNotNull(), F.json_object_keys(_col(body)))
 
 
 def decode_body(body) -> Column:
-    """The body's typed top-level fields; a field of another type reads as NULL."""
-    return F.from_json(_col(body), BODY_SCHEMA)
-
-
-def parse_rates(rates_text) -> Column:
-    """``map<string,double>`` of a ``rates`` object; NULL when ``rates`` is not an
-    object or some value is neither a number nor null.  Repeated codes are kept."""
-    return F.from_json(_col(rates_text), RATES_SCHEMA)
+    """The body's typed top-level fields; a field of another type reads as NULL, and
+    so does ``rates`` with a value that is neither a number nor null.  NULL when the
+    body is not one JSON object and nothing else: it is read as the only element of
+    an array, which text after the closing brace would break."""
+    only = F.from_json(F.concat(F.lit("["), _col(body), F.lit("]")), f"array<{BODY_SCHEMA}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(only) == 1, F.get(only, 0))
 
 
 def entries_of(rates_map) -> Column:
@@ -77,11 +73,6 @@ def entries_of(rates_map) -> Column:
     return F.when(parsed.isNotNull() & ~non_number, last_per_code)
 
 
-def rate_entries(rates_text) -> Column:
-    """Deduplicated rate entries straight from the ``rates`` JSON text."""
-    return entries_of(parse_rates(rates_text))
-
-
 def pivot_present(entries, pivot: str = PIVOT_CURRENCY) -> Column:
     return F.coalesce(F.exists(_col(entries), lambda e: e["key"] == F.lit(pivot)), F.lit(False))
 
@@ -94,10 +85,8 @@ def pivot_value(entries, pivot: str = PIVOT_CURRENCY) -> Column:
 def route(http_status, body, pivot: str = PIVOT_CURRENCY) -> Column:
     """The route of a reply (see the module docstring)."""
     http_status, body = _col(http_status), _col(body)
-    keys = body_keys(body)
-    rates_text = decode_body(body)["rates"]
-    entries = rate_entries(rates_text)
-    return route_from_parts(http_status, keys, entries, pivot)
+    decoded = decode_body(body)
+    return route_from_parts(http_status, body_keys(body, decoded), entries_of(decoded["rates"]), pivot)
 
 
 def route_from_parts(http_status, keys, entries, pivot: str = PIVOT_CURRENCY) -> Column:

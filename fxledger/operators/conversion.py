@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.functions.amounts import amount_as_double, amount_as_float
-from fxledger.operators.joins import fits_broadcast, lookup_join
+from fxledger.operators.joins import lookup_join, settle
 
 COMPAT = "compat"
 CORRECTED = "corrected"
@@ -62,11 +62,11 @@ def attach_rates(
     legs: tuple[tuple[str, str], ...] = tuple((c, r) for c, r, _, _ in LEG_COLUMNS),
     broadcast: bool | None = None,
 ) -> DataFrame:
-    """Attach each leg's rate in turn (withdrawal first).  The lookup is sized
-    once; both legs read the same lookup plan, so Spark reuses its broadcast."""
+    """Attach each leg's rate in turn (withdrawal first).  The lookup is computed
+    once; both legs read the same written rows, so Spark reuses its broadcast."""
     lookup = rate_lookup(rates)
     if broadcast is None:
-        broadcast = fits_broadcast(lookup)
+        lookup, broadcast = settle(lookup)
     out = clean
     for currency, rate_col in legs:
         out = attach_leg_rate(out, lookup, currency, rate_col, broadcast)

@@ -1,11 +1,10 @@
 """Joining a large fact table to a lookup table.
 
-Rate lookups grow with days x currencies, not with statement lines, so the
-usual plan ships the lookup to every executor (broadcast hash join) and the
-statement side is never shuffled.  The lookup's size is checked first; above
-the limit the join becomes a shuffle join whose fact side is spread over
-``salt_buckets`` random sub-keys, so a hot key (one day and currency holding a
-large share of the lines) cannot pile up in one task.
+Rate lookups grow with days x currencies, not with statement lines, so the usual
+plan ships the lookup to every executor and the statement side is never shuffled.
+`settle` computes a lookup once, into the shared checkpoint folder, and measures
+what it wrote; every join then reads the written rows.  A lookup above the limit is
+joined by sort-merge, where adaptive execution splits the tasks of a hot key.
 """
 
 from __future__ import annotations
@@ -13,15 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.config import BROADCAST_ROW_LIMIT
+from fxledger.config import BROADCAST_BYTE_LIMIT
+from fxledger.session import run_folder
 
-SALT_BUCKETS = 64
 
-
-def fits_broadcast(lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when the lookup holds at most ``row_limit`` rows.  Counting stops
-    early: only ``row_limit + 1`` rows are ever read."""
-    return lookup.limit(row_limit + 1).count() <= row_limit
+def settle(lookup: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT) -> tuple[DataFrame, bool]:
+    """The lookup written once and read back, and whether it may be broadcast.  Its
+    size is summed where the rows are: no row is moved for the check."""
+    spark = lookup.sparkSession
+    path = run_folder(spark, "lookup")
+    lookup.write.parquet(path)
+    written = spark.read.schema(lookup.schema).parquet(path)
+    size = written.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return written, size <= byte_limit
 
 
 def lookup_join(
@@ -31,22 +34,13 @@ def lookup_join(
     how: str = "left",
     *,
     broadcast: bool | None = None,
-    row_limit: int = BROADCAST_ROW_LIMIT,
-    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` on an equality ``condition``.
 
-    ``broadcast`` may be decided once by the caller (``fits_broadcast``) when the
-    same lookup serves several joins; otherwise it is checked here.
+    ``broadcast`` comes from :func:`settle` when the same lookup serves several
+    joins; otherwise the lookup is settled here.
     """
     if broadcast is None:
-        broadcast = fits_broadcast(lookup, row_limit)
+        lookup, broadcast = settle(lookup)
     conds = condition if isinstance(condition, list) else [condition]
-    if broadcast:
-        return facts.join(F.broadcast(lookup), conds, how)
-    salted_facts = facts.withColumn("_salt_f", (F.rand(17) * salt_buckets).cast("int"))
-    # The size check said the lookup is too large to ship; a sort-merge join is
-    # stated explicitly so that a low size estimate cannot turn it into a broadcast.
-    salted_lookup = lookup.withColumn("_salt_l", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))).hint("merge")
-    joined = salted_facts.join(salted_lookup, conds + [F.col("_salt_f") == F.col("_salt_l")], how)
-    return joined.drop("_salt_f", "_salt_l")
+    return facts.join(F.broadcast(lookup) if broadcast else lookup.hint("merge"), conds, how)

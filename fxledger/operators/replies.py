@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fxledger.config import PIVOT_CURRENCY
 from fxledger.functions.dates import month_part, year_part
-from fxledger.functions.replies import body_keys, decode_body, entries_of, error_fields, parse_rates, route_from_parts
+from fxledger.functions.replies import body_keys, decode_body, entries_of, error_fields, pivot_value, route_from_parts
 
 
 def decode_replies(responses: DataFrame, pivot: str = PIVOT_CURRENCY) -> DataFrame:
@@ -20,10 +20,8 @@ def decode_replies(responses: DataFrame, pivot: str = PIVOT_CURRENCY) -> DataFra
     # Each stage is its own projection, so the JSON is parsed once per reply and
     # the later expressions read the parsed columns.
     decoded = (
-        responses.select("*", body_keys("body").alias("body_keys"), decode_body("body").alias("decoded"))
-        .select("*", parse_rates(F.col("decoded.rates")).alias("_rates_map"))
-        .select("*", entries_of("_rates_map").alias("rate_entries"))
-        .drop("_rates_map")
+        responses.select("*", decode_body("body").alias("decoded"))
+        .select("*", body_keys("body", "decoded").alias("body_keys"), entries_of("decoded.rates").alias("rate_entries"))
     )
     routed = decoded.select(
         "*", route_from_parts("http_status", "body_keys", "rate_entries", pivot).alias("route")
@@ -52,10 +50,6 @@ def explode_reply_rates(responses: DataFrame) -> DataFrame:
     ).select("request_id", "run_date", F.col("key").alias("target_currency"), F.col("value").alias("rate_usd"))
 
 
-def pivot_rate_of(entries_col: str = "rate_entries", pivot: str = PIVOT_CURRENCY):
-    return F.element_at(F.filter(F.col(entries_col), lambda e: e["key"] == F.lit(pivot)), 1)["value"]
-
-
 def rate_rows(
     replies: DataFrame,
     stamp,
@@ -67,7 +61,7 @@ def rate_rows(
     ``updated_at`` text (a literal string or a Column).  ``keep`` names reply
     columns to carry in front of the rate columns."""
     stamp_col = F.lit(stamp) if isinstance(stamp, str) else stamp
-    with_pivot = replies.select(*keep, "run_date", "rate_entries", pivot_rate_of(pivot=pivot).alias("_pivot"), stamp_col.alias("updated_at"))
+    with_pivot = replies.select(*keep, "run_date", "rate_entries", pivot_value("rate_entries", pivot).alias("_pivot"), stamp_col.alias("updated_at"))
     exploded = with_pivot.select(*keep, "run_date", "_pivot", "updated_at", F.inline("rate_entries"))
     return exploded.select(
         *keep,

@@ -11,7 +11,7 @@ from fxledger.operators import forecast, rate_series
 from fxledger.operators.joins import lookup_join
 from fxledger.operators.replies import current_rates, latest_per_day, ok_replies
 from fxledger.sources import rate_store
-from fxledger.sources.catalog import quoted, register_table
+from fxledger.sources.catalog import publish_view, register_table
 from fxledger.sources.tables import read_table, table_path
 
 # Column declarations of a published rate store; run_date is its partition column.
@@ -31,12 +31,12 @@ def read_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_store(spark: SparkSession, store_root: str, database: str = "fxledger", table_name: str = "rates") -> DataFrame:
-    """Register a per-day rate store folder as an external table with its declared
-    text columns, make every day folder visible, and answer ``SELECT *`` in stored
-    column order."""
-    register_table(spark, store_root, database, table_name, RATE_STORE_DDL, partitioned_by=("run_date",))
-    cols = ", ".join(quoted(c) for c in RATE_COLUMNS)
-    return spark.sql(f"SELECT {cols} FROM {quoted(database)}.{quoted(table_name)}")
+    """Publish a per-day rate store folder as ``database.table_name``.  The folder is
+    registered as an external table of its own (``<table_name>_files``), whose day
+    column comes last; the published name is a view of it in stored column order."""
+    files = f"{table_name}_files"
+    register_table(spark, store_root, database, files, RATE_STORE_DDL, partitioned_by=("run_date",))
+    return publish_view(spark, database, table_name, files, RATE_COLUMNS)
 
 
 def duplicate_rate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

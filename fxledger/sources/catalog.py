@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def quoted(name: str) -> str:
@@ -37,3 +37,12 @@ def register_table(
     spark.sql(f"CREATE TABLE {full} {schema} USING parquet {parts} LOCATION '{location}'")
     if partitioned_by:
         spark.catalog.recoverPartitions(f"{database}.{table_name}")
+
+
+def publish_view(spark: SparkSession, database: str, view: str, table: str, columns: tuple[str, ...]) -> DataFrame:
+    """Publish ``columns`` of ``database.table`` as the view ``database.view`` and
+    return all of it.  A view of that name is replaced; a table is left alone."""
+    cols = ", ".join(quoted(c) for c in columns)
+    name = f"{quoted(database)}.{quoted(view)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} FROM {quoted(database)}.{quoted(table)}")
+    return spark.sql(f"SELECT * FROM {name}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fxledger.functions.rows import row_digest
 from fxledger.operators.conversion import COMPAT
-from fxledger.operators.joins import fits_broadcast
+from fxledger.operators.joins import settle
 from fxledger.operators.replies import current_rates
 from fxledger.plans.convert import convert_statement
 from fxledger.schemas import BANK_TXN, CONVERTED
@@ -29,7 +29,7 @@ def convert_stream(
     a static rate table.  The file sink and the checkpoint give each landed line
     exactly once in ``output``, across stops and restarts."""
     lines = read_stream(spark, source, "bank_txn", max_files_per_trigger)
-    broadcast = fits_broadcast(rates)
+    rates, broadcast = settle(rates)
     converted = convert_statement(lines, rates, COMPAT, broadcast=broadcast)
     run_available(
         converted.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)

@@ -42,7 +42,8 @@ def test_published_store_shows_every_day_as_text(spark, scratch):
     assert sorted(tuple(r) for r in out.collect()) == sorted(rows, key=lambda r: tuple(str(x) for x in r)) or sorted(
         map(repr, out.collect())
     ) == sorted(map(repr, [tuple(r) for r in rows]))
-    assert spark.sql("SELECT * FROM fx_test.rates_t").count() == 4
+    named = spark.sql("SELECT * FROM fx_test.rates_t")
+    assert named.columns == out.columns and named.count() == 4
 
 
 def test_bare_day_folders_are_read_as_one_table(spark, scratch):

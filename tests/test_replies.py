@@ -49,3 +49,20 @@ def test_error_fields_need_their_json_type(spark, scratch):
         4: (None, None, None, None, "malformed_body"),
         5: (None, None, None, None, "fetch_error"),
     }
+
+
+def test_bodies_that_are_not_one_json_object_are_malformed(spark):
+    good = '{"rates": {"SGD": 1.3, "EUR": 0.9}}'
+    bodies = {
+        good: "ok",
+        good + " trailing": "malformed_body",
+        good + "," + good: "malformed_body",
+        "{'rates': {'SGD': 1.3}}": "malformed_body",
+        '{"rates": "{\\"SGD\\": 1.3}"}': "malformed_body",
+        '{"error": true, "rates": 5}': "provider_error",
+    }
+    from fxledger.operators.replies import route_replies
+
+    rows = [(i, "2017-01-01", 200, body) for i, body in enumerate(bodies)]
+    routed = route_replies(spark.createDataFrame(rows, "request_id long, run_date string, http_status int, body string"))
+    assert [r.route for r in routed.orderBy("request_id").collect()] == list(bodies.values())
