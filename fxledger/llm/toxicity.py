@@ -26,9 +26,9 @@ CATEGORIES = ("quality", "toxic")
 TRAINING_DOCS = 12_000
 #: Slots that word features are hashed to, and how many a category keeps.
 SLOTS = 1 << 20
-KEPT_FEATURES = 1_500
+KEPT_FEATURES = 600
 FOLDS = 3
-THRESHOLD = 0.5
+THRESHOLD = 0.4
 
 
 def _features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
