@@ -122,12 +122,25 @@ def near_blocks(low: np.ndarray, high: np.ndarray, distance: float) -> list[tupl
     return pairs
 
 
-def _compare(x: dict, y: dict, same: bool, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def full_blocks(counts: list[int], size: int) -> list[int]:
+    """For blocks of `counts` vectors in order, the number of the group that each joins:
+    neighbours go together as long as they hold at most `size` vectors."""
+    groups, held = [], 0
+    for count in counts:
+        held += count
+        new = groups and held > size
+        groups.append(groups[-1] + bool(new) if groups else 0)
+        held = count if new else held
+    return groups
+
+
+def _compare(x: list[dict], y: list[dict], same: bool, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For the vectors of two blocks that have a link: ids, linked vectors in the other
     block, and the smallest id that links inside the two blocks lead to."""
     (ids, copies, units), (ids_y, copies_y, units_y) = (
-        (np.frombuffer(b["ids"], np.int64), np.frombuffer(b["copies"], np.int64), np.frombuffer(b["units"], np.float64).reshape(len(b["ids"]) // 8, -1)) for b in (x, y)
+        [np.frombuffer(b"".join(p[name] for p in parts), kind) for name, kind in (("ids", np.int64), ("copies", np.int64), ("units", np.float64))] for parts in (x, y)
     )
+    units, units_y = units.reshape(len(ids), -1), units_y.reshape(len(ids_y), -1)
     links, links_y = np.zeros(len(ids), np.int64), np.zeros(len(ids_y), np.int64)
     rows, columns = [], []
     for at in range(0, len(ids), _TILE):
@@ -166,11 +179,18 @@ def joined(vectors: DataFrame, similarity: float, block: int = BLOCK_VECTORS) ->
     distance = math.sqrt(2 - 2 * similarity) + 1e-9
     axes = principal_axes(vectors, GRID_DIMENSIONS)
     blocks = tables.stored(grid_blocks(vectors, axes, distance, block), "grid-blocks")
-    # The blocks' boxes, one for thousands of vectors, are all that the recursion needs.
-    boxes = sorted(blocks.select("cells", "number", "low", "high", F.xxhash64("ids").alias("key")).collect(), key=lambda b: (b["cells"], b["number"]))
-    pairs = near_blocks(np.array([b["low"] for b in boxes]), np.array([b["high"] for b in boxes]), distance)
-    pairs = spark.createDataFrame([(boxes[a]["key"], boxes[b]["key"]) for a, b in pairs], "a bigint, b bigint")
-    content = blocks.select(F.xxhash64("ids").alias("key"), F.struct("ids", "copies", "units").alias("block"))
+    # The blocks' boxes, one for up to thousands of vectors, are all that the recursion needs.
+    size = (F.octet_length("ids") / 8).cast("int").alias("size")
+    boxes = sorted(blocks.select("cells", "number", "low", "high", size, F.xxhash64("ids").alias("key")).collect(), key=lambda b: (b["cells"], b["number"]))
+    # Many small partitions leave many small blocks, and pairs grow with their square.
+    groups = full_blocks([b["size"] for b in boxes], block)
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    low = np.minimum.reduceat([b["low"] for b in boxes], starts)
+    high = np.maximum.reduceat([b["high"] for b in boxes], starts)
+    pairs = spark.createDataFrame(near_blocks(low, high, distance), "a bigint, b bigint")
+    named = spark.createDataFrame([(b["key"], g) for b, g in zip(boxes, groups, strict=True)], "key bigint, group bigint")
+    parts = blocks.select(F.xxhash64("ids").alias("key"), F.struct("ids", "copies", "units").alias("part")).join(named, "key")
+    content = tables.stored(parts.groupBy("group").agg(F.collect_list("part").alias("parts")), "full-blocks")
     both = pairs.join(content.toDF("a", "x"), "a").join(content.toDF("b", "y"), "b").select((F.col("a") == F.col("b")).alias("same"), "x", "y")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
