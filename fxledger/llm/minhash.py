@@ -157,7 +157,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     same = signed.select("doc_id", "set_hash").join(copies, "set_hash").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a != b")
     distinct = signed.join(copies.select(F.col("first").alias("doc_id"), "set_hash"), ["doc_id", "set_hash"], "left_semi")
     rows = distinct.select("doc_id", F.posexplode("bands").alias("band", "key"), "sketch")
-    members = rows.select(F.xxhash64("band", "key").alias("bucket"), "doc_id")
+    members = rows.select(F.xxhash64("band", "key").alias("bucket"), "band", "doc_id")
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
     members = tables.stored(members.join(shared.select("bucket", "low"), "bucket"), "buckets")
     sketches = distinct.select("doc_id", "sketch")
@@ -188,13 +188,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     links = connected_components(
         links.toDF("a", "b").unionAll(checked(left.where("component != other").select("a", "b")))
     )
-    left = apart(links).join(sketches, "doc_id")
+    left = apart(links).join(distinct.select("doc_id", "sketch", "bands"), "doc_id")
+    earlier = F.zip_with(F.expr("slice(x.bands, 1, x.band)"), F.expr("slice(y.bands, 1, x.band)"), lambda a, b: a == b)
     cross = left.alias("x").join(
         left.alias("y"),
         (F.col("x.bucket") == F.col("y.bucket"))
         & (F.col("x.doc_id") < F.col("y.doc_id"))
         & (F.col("x.component") != F.col("y.component"))
-        & (_differ(F.col("x.sketch"), F.col("y.sketch")) <= most),
+        & (_differ(F.col("x.sketch"), F.col("y.sketch")) <= most)
+        & (F.col("x.band") == F.col("y.band"))
+        & ~F.exists(earlier, lambda shared: shared),  # a pair counts in the first band it shares
     )
     links = links.toDF("a", "b").unionAll(checked(cross.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))))
     found = connected_components(links.unionAll(same))
