@@ -199,7 +199,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
         & (F.col("x.band") == F.col("y.band"))
         & ~F.exists(earlier, lambda shared: shared),  # a pair counts in the first band it shares
     )
-    links = links.toDF("a", "b").unionAll(checked(cross.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))))
+    cross = cross.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))  # distinct, with sketches compared
+    links = links.toDF("a", "b").unionAll(confirmed(cross, wanted, shingle, threshold))
     found = connected_components(links.unionAll(same))
     return (
         signed.select("doc_id", "n_shingles")
