@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxledger.functions.amounts import amount_as_double
+from fxledger.operators.asof import resolve_prior_rates
 from fxledger.operators.conversion import attach_leg_rate, rate_lookup
+from fxledger.operators.joins import lookup_join
 from fxledger.operators.legs import legs_in_sgd, statement_legs
 from fxledger.operators.replies import current_rates
 from fxledger.sources.tables import read_table
@@ -71,6 +73,22 @@ def daily_converted_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.withColumn("net_sgd", F.col("deposits_sgd") - F.col("withdrawals_sgd"))
 
 
+def _daily_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, currency (trimmed text) and value day: deposits minus withdrawals
+    in native units.  Legs without a day, an amount or a currency are left out."""
+    legs = statement_legs(read_table(spark, tables_dir, "bank_txn"), keep=("account_no",))
+    sign = F.when(F.col("leg") == F.lit("deposit"), F.lit(1.0)).otherwise(F.lit(-1.0))
+    signed = legs.select(
+        "account_no",
+        "value_date",
+        F.trim("currency").alias("currency"),
+        (sign * amount_as_double("amount_text")).alias("signed"),
+    ).where(
+        F.col("value_date").isNotNull() & F.col("signed").isNotNull() & (F.col("currency") != F.lit(""))
+    )
+    return signed.groupBy("account_no", "currency", "value_date").agg(F.sum("signed").alias("net_native"))
+
+
 def account_currency_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account, currency (trimmed text) and value day: the day's net flow in
     that currency (deposits minus withdrawals, native units), the open position
@@ -83,17 +101,7 @@ def account_currency_exposure(spark: SparkSession, tables_dir: str) -> DataFrame
     aggregation, so a hot account is combined inside each task before the shuffle
     and the running sum's window sorts at most one row per day for each account
     and currency.  The rate lookup then joins only those daily rows."""
-    legs = statement_legs(read_table(spark, tables_dir, "bank_txn"), keep=("account_no",))
-    sign = F.when(F.col("leg") == F.lit("deposit"), F.lit(1.0)).otherwise(F.lit(-1.0))
-    signed = legs.select(
-        "account_no",
-        "value_date",
-        F.trim("currency").alias("currency"),
-        (sign * amount_as_double("amount_text")).alias("signed"),
-    ).where(
-        F.col("value_date").isNotNull() & F.col("signed").isNotNull() & (F.col("currency") != F.lit(""))
-    )
-    daily = signed.groupBy("account_no", "currency", "value_date").agg(F.sum("signed").alias("net_native"))
+    daily = _daily_flows(spark, tables_dir)
     rates = rate_lookup(current_rates(read_table(spark, tables_dir, "fx_responses")))
     daily = attach_leg_rate(daily, rates, "currency", "rate")
     running = Window.partitionBy("account_no", "currency").orderBy("value_date").rowsBetween(
@@ -111,25 +119,32 @@ def account_currency_exposure(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def position_revaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def position_revaluation(spark: SparkSession, tables_dir: str, lookback_days: int = 7) -> DataFrame:
     """Per account, currency and value day: the SGD gain or loss on the position
     carried in from the account's previous day in that currency, from the move of
-    the rate between the two days (``carried_native / rate - previous exposure``).
-    The position does not change between flow days, so the revaluations of a
-    fully priced series add up to its whole revaluation.  NULL on an account's
-    first day in a currency and where either day lacks a usable rate.
-
-    Built on :func:`account_currency_exposure`; its lag uses the same window
-    partitioning and order, so Spark evaluates both in one sorted pass."""
-    exposure = account_currency_exposure(spark, tables_dir)
+    the rate between the two days.
+
+    Each day is valued at the latest usable rate on or before it (``rate_date``), at
+    most ``lookback_days`` back, so the move across days without rates is counted on
+    the next day that has one.  The position does not change between flow days, so
+    the revaluations of a priced series add up to its whole revaluation.  NULL on an
+    account's first day in a currency and where either day has no rate in reach."""
+    rates = current_rates(read_table(spark, tables_dir, "fx_responses")).where(F.col("rates_base_sgd") > 0)
+    prior = resolve_prior_rates(rates.withColumn("target_currency", F.trim("target_currency")), lookback_days).select(
+        F.col("value_date").alias("_v"), F.col("target_currency").alias("_c"), "rate_date", F.col("rates_base_sgd").alias("rate")
+    )
+    daily = _daily_flows(spark, tables_dir)
+    priced = lookup_join(daily, prior, [F.col("value_date") == F.col("_v"), F.col("currency") == F.col("_c")], "left")
     by_day = Window.partitionBy("account_no", "currency").orderBy("value_date")
-    carried = F.lag("open_native").over(by_day)
-    return exposure.select(
+    carried = F.sum("net_native").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    previous = F.lag("rate").over(by_day)
+    return priced.select(
         "account_no",
         "currency",
         "value_date",
         carried.alias("carried_native"),
-        F.lag("rate").over(by_day).alias("previous_rate"),
+        previous.alias("previous_rate"),
+        "rate_date",
         "rate",
-        (F.try_divide(carried, F.col("rate")) - F.lag("exposure_sgd").over(by_day)).alias("revaluation_sgd"),
+        (carried / F.col("rate") - carried / previous).alias("revaluation_sgd"),
     )

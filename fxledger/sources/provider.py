@@ -51,7 +51,10 @@ class HttpTransport:
         return f"{url}{sep}{urllib.parse.urlencode({self.key_param: self._key})}"
 
     def _redact(self, text: str) -> str:
-        return text.replace(self._key, "***") if self._key else text
+        """``text`` without the key, neither as an address spells it nor as given."""
+        if not self._key:
+            return text
+        return text.replace(urllib.parse.quote_plus(self._key), "***").replace(self._key, "***")
 
     def __call__(self, url: str, attempt: int = 1) -> tuple:
         result = (None, None, "no request made")

@@ -125,8 +125,9 @@ def test_position_revaluation_on_built_tables(spark, scratch):
     reval = {r.value_date: (r.carried_native, r.revaluation_sgd) for r in reports.position_revaluation(spark, scratch).collect()}
     assert reval["2019-01-01"] == (None, None)
     assert reval["2019-01-02"][0] == 100.0 and math.isclose(reval["2019-01-02"][1], 25.0)
-    assert reval["2019-01-03"] == (60.0, None)
-    assert reval["2019-01-04"] == (70.0, None)
+    # no rate on the third day: the move from the second to the fourth counts on the fourth
+    assert reval["2019-01-03"] == (60.0, 0.0)
+    assert reval["2019-01-04"][0] == 70.0 and math.isclose(reval["2019-01-04"][1], -35.0)
 
 
 def test_revaluations_add_up_to_the_final_exposure(spark, small_dir):

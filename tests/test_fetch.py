@@ -42,3 +42,10 @@ def test_http_transport_keeps_key_out_of_errors():
     status, body, error = t("http://127.0.0.1:9/api/historical/2017-06-29.json?base=USD")
     assert status is None and body is None
     assert "made-up-key-123" not in error
+
+
+def test_key_is_removed_as_given_and_as_an_address_spells_it():
+    t = HttpTransport(key="made/up+key", retries=0)
+    status, body, error = t("http://127.0.0.1:9/a b")  # the blank makes the address invalid
+    assert status is None and "***" in error
+    assert "made/up+key" not in error and "made%2Fup%2Bkey" not in error
