@@ -8,8 +8,10 @@ with its bucket's smallest id; members in neighbouring places of a random order;
 and, where a bucket still spans several components, the pairs across them.  Pairs
 inside a component add nothing and are never listed.  In each step the odd sketch,
 a bitmap holding the parity of the hashed samples, tells from the number of
-differing bits which pairs can't reach the threshold.  The others are confirmed on
-their whole texts.
+differing bits which pairs can't reach the threshold.  A second bitmap holds the parity
+of the whole set: two sets differ in at least as many shingles as their bitmaps do in
+bits, which rules out most pairs of short texts for certain.  The others are confirmed
+on their whole texts.
 """
 
 from __future__ import annotations
@@ -32,7 +34,9 @@ MISS_CHANCE = 1e-5
 SKETCH_BITS = 2048
 #: Standard deviations of its estimate that a pair may fall short by.
 SKETCH_MARGIN = 4.0
-SIGNATURE_SCHEMA = "doc_id bigint, n_shingles bigint, set_hash string, bands array<bigint>, sketch array<bigint>"
+#: Bits that hold the parity of a whole shingle set.
+PARITY_BITS = 1024
+SIGNATURE_SCHEMA = "doc_id bigint, n_shingles bigint, set_hash string, bands array<bigint>, sketch array<bigint>, parity array<bigint>"
 
 
 def band_count(threshold: float, rows: int = BAND_ROWS, miss: float = MISS_CHANCE) -> int:
@@ -60,8 +64,8 @@ def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
 
 
 def signatures(docs: DataFrame, shingle: int, threshold: float) -> DataFrame:
-    """A row per document: the size and hash of its shingle set, a key for each band
-    and the odd sketch.  Documents without words have no bands."""
+    """A row per document: the size and hash of its shingle set, a key for each band,
+    the odd sketch and the parity of the set.  Documents without words have no bands."""
     count = band_count(threshold)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,6 +97,11 @@ def _signed(ids: pa.Array, sets: list[np.ndarray], factors: np.ndarray) -> pa.Re
     bits = np.zeros((len(full), SKETCH_BITS), np.uint8)
     np.bitwise_xor.at(bits, (np.arange(len(full))[None, :], (samples % np.uint64(SKETCH_BITS)).astype(np.int64)), 1)
     sketches = np.packbits(bits, axis=1).view(np.int64)
+    parity = np.zeros(len(full) * PARITY_BITS, np.uint8)
+    if len(full):
+        places = np.repeat(np.arange(len(full)) * PARITY_BITS, sizes[full]) + (joined % np.uint64(PARITY_BITS)).astype(np.int64)
+        np.bitwise_xor.at(parity, places, np.uint8(1))
+    parities = np.packbits(parity.reshape(-1, PARITY_BITS), axis=1).view(np.int64)
     rows = dict(zip(full.tolist(), range(len(full)), strict=True))
     at = [rows.get(i) for i in range(len(sets))]
     return pa.RecordBatch.from_arrays(
@@ -102,8 +111,9 @@ def _signed(ids: pa.Array, sets: list[np.ndarray], factors: np.ndarray) -> pa.Re
             pa.array([None if k is None else f"{sums[0, k]:016x}{sums[1, k]:016x}" for k in at], pa.string()),
             pa.array([[] if k is None else bands[:, k].view(np.int64) for k in at], pa.list_(pa.int64())),
             pa.array([[] if k is None else sketches[k] for k in at], pa.list_(pa.int64())),
+            pa.array([[] if k is None else parities[k] for k in at], pa.list_(pa.int64())),
         ],
-        names=["doc_id", "n_shingles", "set_hash", "bands", "sketch"],
+        names=["doc_id", "n_shingles", "set_hash", "bands", "sketch", "parity"],
     )
 
 
@@ -119,6 +129,19 @@ def _differ(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
 
 
+def may_reach(a: str, b: str, threshold: float) -> Column:
+    """Whether the documents of rows `a` and `b` may be similar enough, by the sizes
+    and parities of their sets (never wrong about a no) and by their odd sketches."""
+    parts = round(threshold * 1_000_000)
+    left, right = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    room = (1_000_000 - parts) * (left + right)
+    return (
+        ((1_000_000 + parts) * F.abs(left - right) <= room)
+        & ((1_000_000 + parts) * _differ(F.col(f"{a}.parity"), F.col(f"{b}.parity")) <= room)
+        & (_differ(F.col(f"{a}.sketch"), F.col(f"{b}.sketch")) <= differing_bits(threshold))
+    )
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, threshold: float) -> DataFrame:
     """The pairs (a, b) of document ids whose whole texts are similar enough.  The
     comparison is exact on whole numbers: parts in a million of the threshold."""
@@ -156,21 +179,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     copies = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash").agg(F.min("doc_id").alias("first"))
     same = signed.select("doc_id", "set_hash").join(copies, "set_hash").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a != b")
     distinct = signed.join(copies.select(F.col("first").alias("doc_id"), "set_hash"), ["doc_id", "set_hash"], "left_semi")
-    rows = distinct.select("doc_id", F.posexplode("bands").alias("band", "key"), "sketch")
+    rows = distinct.select("doc_id", F.posexplode("bands").alias("band", "key"))
     members = rows.select(F.xxhash64("band", "key").alias("bucket"), "band", "doc_id")
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
     members = tables.stored(members.join(shared.select("bucket", "low"), "bucket"), "buckets")
-    sketches = distinct.select("doc_id", "sketch")
-    most = differing_bits(threshold)
+    sketches = distinct.select("doc_id", "n_shingles", "parity", "sketch")
 
     def checked(pairs: DataFrame) -> DataFrame:
         near = (
             pairs.where("a != b")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
-            .join(sketches.withColumnsRenamed({"doc_id": "a", "sketch": "sketch_a"}), "a")
-            .join(sketches.withColumnsRenamed({"doc_id": "b", "sketch": "sketch_b"}), "b")
-            .where(_differ(F.col("sketch_a"), F.col("sketch_b")) <= most)
+            .join(sketches.alias("x"), F.col("a") == F.col("x.doc_id"))
+            .join(sketches.alias("y"), F.col("b") == F.col("y.doc_id"))
+            .where(may_reach("x", "y", threshold))
             .select("a", "b")
         )
         return confirmed(near, wanted, shingle, threshold)
@@ -188,15 +210,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     links = connected_components(
         links.toDF("a", "b").unionAll(checked(left.where("component != other").select("a", "b")))
     )
-    left = apart(links).join(distinct.select("doc_id", "sketch", "bands"), "doc_id")
+    left = apart(links).join(distinct.select("doc_id", "n_shingles", "parity", "sketch", "bands"), "doc_id")
     earlier = F.zip_with(F.expr("slice(x.bands, 1, x.band)"), F.expr("slice(y.bands, 1, x.band)"), lambda a, b: a == b)
     cross = left.alias("x").join(
         left.alias("y"),
         (F.col("x.bucket") == F.col("y.bucket"))
         & (F.col("x.doc_id") < F.col("y.doc_id"))
         & (F.col("x.component") != F.col("y.component"))
-        & (_differ(F.col("x.sketch"), F.col("y.sketch")) <= most)
         & (F.col("x.band") == F.col("y.band"))
+        & may_reach("x", "y", threshold)
         & ~F.exists(earlier, lambda shared: shared),  # a pair counts in the first band it shares
     )
     cross = cross.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))  # distinct, with sketches compared
