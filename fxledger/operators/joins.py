@@ -13,16 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.config import BROADCAST_BYTE_LIMIT
-from fxledger.session import run_folder
+from fxledger.session import keep
 
 
 def settle(lookup: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT) -> tuple[DataFrame, bool]:
     """The lookup written once and read back, and whether it may be broadcast.  Its
     size is summed where the rows are: no row is moved for the check."""
-    spark = lookup.sparkSession
-    path = run_folder(spark, "lookup")
-    lookup.write.parquet(path)
-    written = spark.read.schema(lookup.schema).parquet(path)
+    written = keep(lookup, "lookup")
     size = written.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return written, size <= byte_limit
 

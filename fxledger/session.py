@@ -8,7 +8,7 @@ executor sees the same files and lineage can be cut by reading them back.
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,6 +29,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/fxledger/{name}-{uuid.uuid4().hex}"
 
 
+def keep(frame: DataFrame, name: str) -> DataFrame:
+    """The frame written once under the checkpoint root and read back, for results
+    that several outputs are made from."""
+    path = run_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def run_stamp(stamp: str | None = None) -> str:
     """The ``updated_at`` text of a run: ``stamp`` when given, else the current UTC
     time to the second.  Taken once per run, so every row and every task retry

@@ -7,30 +7,67 @@ every column text), and statement files held as a table of text lines
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.config import STATEMENT_COLUMNS
 from fxledger.functions.csv_text import field_count, field_values, strip_line_break
 from fxledger.operators.joins import lookup_join
+from fxledger.session import keep
 
 
 def read_statement_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Statement CSV files with a header line: columns named by the header, all
-    text, no type inference.  Quoted fields may hold commas; ``""`` is a quote."""
-    return (
+    """Statement CSV files with a header line: columns named by each file's own
+    header, all text, no type inference; a column that a file lacks is NULL there.
+    Quoted fields may hold commas; ``""`` is a quote."""
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
-        .csv(path)
     )
+    files = _file_headers(spark, path)
+    headers = [r.header for r in files.select("header").distinct().orderBy("header").toLocalIterator()]
+    if len(headers) < 2:
+        return reader.csv(path)
+    # File names only, as many as Spark itself lists to read the folder.
+    named = [[_literal_path(r.file_path) for r in files.where(F.col("header") == h).toLocalIterator()] for h in headers]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [reader.csv(names) for names in named])
+
+
+def _file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's header line.  Lines keep their order within a file's
+    first block, so its header is the one with the smallest row number there."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    firsts = (
+        lines.where((F.col("file_block_start") == 0) & (strip_line_break("value") != F.lit("")))
+        .select("file_path", "value", F.monotonically_increasing_id().alias("row"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "row").alias("header"))
+    )
+    return keep(firsts.select("file_path", strip_line_break("header").alias("header")), "headers")
+
+
+def _literal_path(uri: str) -> str:
+    """A file's address as a path in which no character stands for others."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(uri))
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") == 1).select(
+def _usual_names() -> Column:
+    return F.array(*[F.lit(c) for c in STATEMENT_COLUMNS])
+
+
+def _other_headers(lines: DataFrame) -> DataFrame:
+    """Headers that differ from the bank's usual columns."""
+    headers = lines.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("_h_file"), field_values("line").alias("_names"), field_count("line").alias("_expected")
     )
+    return headers.where(~F.col("_names").eqNullSafe(_usual_names()))
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -38,9 +75,12 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def records_with_header(lines: DataFrame) -> DataFrame:
-    """Every non-empty record line joined to its file's header (one row per file on
-    the header side, so the lookup is sized and broadcast or salted)."""
-    return lookup_join(_records(lines), _headers(lines), F.col("file_name") == F.col("_h_file"), "inner")
+    """Every non-empty record line with its file's column names and their number.  Only
+    files whose header differs from the usual columns are looked up."""
+    found = lookup_join(_records(lines), _other_headers(lines), F.col("file_name") == F.col("_h_file"))
+    return found.withColumns(
+        {"_names": F.coalesce("_names", _usual_names()), "_expected": F.coalesce("_expected", F.lit(len(STATEMENT_COLUMNS)))}
+    )
 
 
 def parse_statement_lines(lines: DataFrame, columns: tuple[str, ...] = STATEMENT_COLUMNS) -> DataFrame:

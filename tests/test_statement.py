@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fxledger.config import STATEMENT_COLUMNS
 from fxledger.plans import reference_sql, statement
-from fxledger.sources.statement_files import read_statement_csv
+from fxledger.sources.statement_files import field_count_errors, parse_statement_lines, read_statement_csv
 from tests.compare import assert_same
 
 CASES = [
@@ -154,3 +154,25 @@ def test_land_csv_round_trips_text(spark, scratch):
     assert sorted(tuple(r) for r in out.collect()) == [("T1", "1,000.00", "USD "), ("T2", "  12.00", " EUR ")]
     with pytest.raises(Exception):
         statement.land_csv(spark, path, os.path.join(scratch, "landed"))
+
+
+def test_csv_files_keep_their_own_column_order(spark, scratch):
+    folder = os.path.join(scratch, "exports [new]")
+    os.makedirs(folder)
+    # made-up statement lines in files that order or name their columns differently
+    files = {"a.csv": "txn_id,amt\r\nT1,10\r\n", "b 1.csv": "amt,txn_id\n20,T2\n", "c.csv": "txn_id,amt\nT3,30\n", "d.csv": "txn_id,memo\nT4,x\n"}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write(text)
+    out = statement.land_csv(spark, os.path.join(scratch, "exports*"), os.path.join(scratch, "landed"))
+    got = {r.txn_id: (r.amt, r.memo) for r in out.collect()}
+    assert got == {"T1": ("10", None), "T2": ("20", None), "T3": ("30", None), "T4": (None, "x")}
+
+
+def test_lines_follow_an_unusual_header(spark):
+    # made-up statement lines: file b has two columns in an order of its own
+    lines = [("a", 1, ",".join(STATEMENT_COLUMNS)), ("a", 2, "T1,7" + "," * 9), ("b", 1, "account_no,txn_id"), ("b", 2, "8,T2"), ("b", 3, "9,T3,x")]
+    table = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    got = {r.txn_id: r.account_no for r in parse_statement_lines(table).collect()}
+    assert got == {"T1": "7", "T2": "8", "T3": "9"}
+    assert [tuple(r) for r in field_count_errors(table).collect()] == [("b", 3, 3, 2)]
