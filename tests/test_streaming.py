@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from fxledger.operators.replies import decode_replies
 from fxledger.plans import reference_sql
 from fxledger.streaming import rates as stream_rates
 from fxledger.streaming import statement as stream_statement
@@ -56,6 +57,21 @@ def test_reply_stream_keeps_newest_ok_reply(spark, small_dir, scratch):
     assert errors.count() < routes
 
 
+def test_reply_batch_may_run_again(spark, small_dir, scratch):
+    replies = decode_replies(spark.read.parquet(f"{small_dir}/fx_responses.parquet").where("run_date < '2015-03'"))
+    half = F.col("request_id") % 2 == 0
+    ingest = stream_rates.ReplyIngest(f"{scratch}/rates", f"{scratch}/errors", f"{scratch}/current", "s")
+
+    def stores():
+        return [sorted(map(repr, spark.read.parquet(f"{scratch}/{name}").collect())) for name in ("rates", "errors")]
+
+    ingest(replies.where(half), 0)
+    ingest(replies.where(~half), 1)
+    before = stores()
+    ingest(replies.where(~half), 1)
+    assert stores() == before and all(before)
+
+
 def test_hourly_outcomes_stream(spark, small_dir, scratch):
     r = spark.read.parquet(f"{small_dir}/fx_responses.parquet")
     a, b = r.randomSplit([0.5, 0.5], seed=7)
