@@ -1,7 +1,7 @@
 """Main text of web pages, from the container that the pages of a host agree on.
 
-Every page is read once to find the container that holds most of its running text;
-its path of tags and classes, without numbers, is a vote.  Spark counts the votes by
+Every page is read once to find the innermost container that holds all its running
+text, or the article or main element around it; its path of tags and classes, without numbers, is a vote.  Spark counts the votes by
 host.  The pages are then read again, and each gives the text of the container that
 its host's pages chose most often among those that it has; a page that has none of
 them gives that of its own choice.
@@ -33,8 +33,6 @@ AROUND_WORDS = frozenset(
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead comment comments respond disqus reply replies "
     "share sharing social related recommended newsletter subscribe signup login search popup modal overlay widget toolbar pagination".split()
 )
-#: A container is passed over for the one inside that has this share of its text.
-MAIN_SHARE = 0.7
 #: Paths with fewer of a host's votes don't count.
 LEAST_VOTES = 0.1
 
@@ -43,6 +41,7 @@ _MARKUP = re.compile(
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""",
     re.IGNORECASE | re.DOTALL,
 )
+_WORD = re.compile(r"\w")
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|style)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|\b(hidden)\b""", re.IGNORECASE)
 
 
@@ -112,18 +111,20 @@ def read_page(source: str) -> Page:
 def _text(page: Page, container: int, text: str, link: int) -> None:
     if text:
         page.texts.append((container, html.unescape(text)))
-        if not link and not page.containers[container].around:
+        if not link and not page.containers[container].around and _WORD.search(text):
             page.containers[container].size += len(text.strip())
 
 
 def chosen_path(page: Page) -> str:
-    """The path of the innermost container with most of the page's running text."""
+    """The path of the innermost container with all of the page's running text, or of the
+    article or main element that is met before it.  Only links and what stands around the
+    article are left outside."""
     total = [c.size for c in page.containers]
     for k in range(len(total) - 1, 0, -1):
         total[page.containers[k].parent] += total[k]
     best = 0
     for k in range(1, len(total)):
-        if page.containers[k].parent == best and total[k] and total[k] >= MAIN_SHARE * total[best]:
+        if page.containers[k].parent == best and total[k] and total[k] == total[best] and page.containers[best].tag not in ("article", "main"):
             best = k
     return page.containers[best].path
 

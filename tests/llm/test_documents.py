@@ -330,6 +330,15 @@ def test_pages_follow_their_hosts_choice(spark):
     assert got[6] == "" and got[7] == "plain < text"
 
 
+def test_pages_keep_headings_and_leads_outside_the_body_container(spark):
+    body = "<p>" + "long body text " * 40 + "</p>"
+    inner = f"<h1>Heading</h1><p>Lead</p><div class=body><section>{body}</section><p>End</p></div>"
+    layouts = [f"<article>{inner}</article>", f"<div class=post>{inner}</div>", f"<main><div>{inner}</div></main>"]
+    rows = [(10 * k + n, f"http://{k}.example/{n}", f"<body><nav><a href=x>Menu</a> | </nav><a href=y>Home</a> | {layout}<footer>Foot</footer></body>") for k, layout in enumerate(layouts) for n in range(3)]
+    got = pages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {" ".join(f"Heading Lead {'long body text ' * 40} End".split())} and len(got) == 9
+
+
 def test_links_match_all_pairs(spark):
     random = np.random.default_rng(5)
     centres = random.normal(size=(12, 16))
