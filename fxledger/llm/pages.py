@@ -33,6 +33,11 @@ AROUND_WORDS = frozenset(
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead comment comments respond disqus reply replies "
     "share sharing social related recommended newsletter subscribe signup login search popup modal overlay widget toolbar pagination".split()
 )
+#: Words for what readers wrote below an article, which is often longer than the article.
+COMMENT_WORDS = frozenset("comment comments respond disqus reply replies".split())
+#: A container with more than this share of the running text is not around the article but
+#: wraps it, whatever its tag and words say; the second share is for comment words.
+WRAPPER_SHARE, COMMENT_WRAPPER_SHARE = 0.5, 0.9
 #: Paths with fewer of a host's votes don't count.
 LEAST_VOTES = 0.1
 
@@ -42,15 +47,19 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _WORD = re.compile(r"\w")
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|style)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|\b(hidden)\b""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 
 @dataclass
 class Container:
+    """`size` is the length of its own running text.  `wraps` is the share of the page's
+    running text above which it isn't around the article, though marked so."""
+
     parent: int
     path: str
     around: bool
     tag: str
+    wraps: float = WRAPPER_SHARE
     size: int = 0
 
 
@@ -63,20 +72,57 @@ class Page:
     texts: list[tuple[int, str | None]] = field(default_factory=list)
 
 
-def _described(tag: str, attributes: str, parent: Container) -> tuple[str, bool]:
-    """A container's step in a path, and whether it stands around the article."""
-    found = {}
-    for name, value, hidden in _ATTRIBUTE.findall(attributes) if attributes.strip() else ():
-        found[(name or hidden).lower()] = value.strip("\"'").lower()
+def _described(tag: str, attributes: str, parent: Container) -> tuple[str, bool, float]:
+    """A container's step in a path, whether it is marked as around the article, and the
+    share of text that overrules the mark."""
+    found: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(attributes) if attributes.strip() else ():
+        found.setdefault(name.lower(), value.strip("\"'").lower())
     classes = sorted({re.sub(r"\d+", "", c) for c in found.get("class", "").split()})
     around = tag in AROUND_TAGS or "hidden" in found or "display:none" in found.get("style", "").replace(" ", "")
     around |= tag == "header" and not re.search(r">(?:article|main)\b", parent.path)
+    words = set(re.split(r"[^a-z]+", " ".join(found.get(k, "") for k in ("class", "id", "role"))))
     if tag not in ("html", "body", "article", "main"):
-        words = re.split(r"[^a-z]+", " ".join(found.get(k, "") for k in ("class", "id", "role")))
         around |= not AROUND_WORDS.isdisjoint(words)
     elif tag == "article":
         around |= not {"comment", "comments", "reply"}.isdisjoint(re.split(r"[^a-z]+", found.get("class", "")))
-    return ".".join([tag, *filter(None, classes)]), around
+    return ".".join([tag, *filter(None, classes)]), around, WRAPPER_SHARE if COMMENT_WORDS.isdisjoint(words) else COMMENT_WRAPPER_SHARE
+
+
+def _totals(page: Page, sizes: list[int]) -> list[int]:
+    """The sums of `sizes` over each container and all inside it."""
+    total = list(sizes)
+    for k in range(len(total) - 1, 0, -1):
+        total[page.containers[k].parent] += total[k]
+    return total
+
+
+def _settle(page: Page) -> None:
+    """Take the marks from containers that wrap the article, and hand the others down.
+
+    The longest article or main element that isn't marked itself is taken for the article:
+    what holds it wraps it.  Wrappers by their share of text are looked for inside it only,
+    but on the whole page if something marked holds it or it has little of the text."""
+    containers = page.containers
+    if not any(c.around for c in containers):
+        return
+    total = _totals(page, [c.size for c in containers])
+    named = [k for k, c in enumerate(containers) if c.tag in ("article", "main") and not c.around and total[k]]
+    scope = 0
+    if named:
+        scope = up = max(named, key=lambda k: total[k])
+        while up:
+            up = containers[up].parent
+            if containers[up].around:
+                containers[up].around, scope = False, 0
+        if total[scope] <= (1 - COMMENT_WRAPPER_SHARE) * total[0]:
+            scope = 0
+    inside = [k == scope for k in range(len(containers))]
+    for k, c in enumerate(containers[1:], 1):
+        inside[k] |= inside[c.parent]
+        if c.around and inside[k] and total[k] > c.wraps * total[scope]:
+            c.around = False
+        c.around |= containers[c.parent].around
 
 
 def read_page(source: str) -> Page:
@@ -96,8 +142,8 @@ def read_page(source: str) -> Page:
             link = 0
             if not closing:
                 parent = page.containers[open_]
-                step, around = _described(tag, match.group(4), parent)
-                page.containers.append(Container(open_, f"{parent.path}>{step}", around or parent.around, tag))
+                step, around, wraps = _described(tag, match.group(4), parent)
+                page.containers.append(Container(open_, f"{parent.path}>{step}", around, tag, wraps))
                 open_ = len(page.containers) - 1
             else:
                 up = open_
@@ -105,13 +151,14 @@ def read_page(source: str) -> Page:
                     up = page.containers[up].parent
                 open_ = page.containers[up].parent if up else open_
     _text(page, open_, source[at:], link)
+    _settle(page)
     return page
 
 
 def _text(page: Page, container: int, text: str, link: int) -> None:
     if text:
         page.texts.append((container, html.unescape(text)))
-        if not link and not page.containers[container].around and _WORD.search(text):
+        if not link and _WORD.search(text):
             page.containers[container].size += len(text.strip())
 
 
@@ -119,9 +166,7 @@ def chosen_path(page: Page) -> str:
     """The path of the innermost container with all of the page's running text, or of the
     article or main element that is met before it.  Only links and what stands around the
     article are left outside."""
-    total = [c.size for c in page.containers]
-    for k in range(len(total) - 1, 0, -1):
-        total[page.containers[k].parent] += total[k]
+    total = _totals(page, [0 if c.around else c.size for c in page.containers])
     best = 0
     for k in range(1, len(total)):
         if page.containers[k].parent == best and total[k] and total[k] == total[best] and page.containers[best].tag not in ("article", "main"):

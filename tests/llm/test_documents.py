@@ -339,6 +339,19 @@ def test_pages_keep_headings_and_leads_outside_the_body_container(spark):
     assert {r.text for r in got} == {" ".join(f"Heading Lead {'long body text ' * 40} End".split())} and len(got) == 9
 
 
+def test_pages_are_read_inside_marked_wrappers(spark):
+    text = " ".join(["some article text"] * 30)
+    post, article = f"<div class=post><p>{text}</p></div>", f"<article><p>{text}</p></article>"
+    side, comments = "<div class=sidebar><p>Side</p></div>", f"<div class=comments><p>{text} {text}</p></div>"
+    wrappers = ["div class='has-sidebar'", "div id=no-sidebar", "div class='page header-fixed'", "form action=x", "div aria-hidden='false'", "div data-state='hidden'", "div class=comments-open"]
+    bodies = [f"<{w}>{side}{inner}</{w.split()[0]}>" for w in wrappers for inner in (post, article)]
+    bodies += [post + comments, article + comments, f"<main><div class=has-sidebar>{side}{post}</div></main>", f"{post}<div hidden><p>Side</p></div>"]
+    # A host each, so that no other page's choice helps.
+    rows = [(k, f"http://{k}.example/", f"<body><nav><a href=x>Menu</a></nav>{body}<footer>Foot</footer></body>") for k, body in enumerate(bodies)]
+    got = {r.page_id: r.text for r in pages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict.fromkeys(range(len(bodies)), text)
+
+
 def test_links_match_all_pairs(spark):
     random = np.random.default_rng(5)
     centres = random.normal(size=(12, 16))
