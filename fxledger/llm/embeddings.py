@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -208,21 +209,23 @@ def linked(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     Two vectors are linked if their cosine, in double precision, is `similarity` or
     more.  Returns vec_id, n_links (other vectors linked directly), component_id (the
     smallest id reachable over links) and kept (vec_id = component_id).  Vectors that
-    are null, zero, hold a null or non-finite component, or are not of the most common
-    length link with nothing.  Rows that repeat an id and its vector count as one."""
+    are null, zero or hold a null or non-finite component link with nothing, and others
+    only with vectors of their own length.  Rows that repeat an id and its vector count as one."""
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("embedding"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda n, x: n + x * x))
     sound = rows.where(F.col("vec_id").isNotNull() & F.forall("embedding", finite)).withColumn("norm", norm).where("norm > 0 and norm < double('infinity')")
-    length = sound.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    sound = sound.where(F.size("embedding") == (length["n"] if length else 0))
     alike = sound.groupBy("embedding", "norm", "vec_id").count().groupBy("embedding", "norm").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     alike = tables.stored(alike.withColumn("unit", F.transform("embedding", lambda x: x / F.col("norm"))), "distinct-vectors")
-    found = tables.stored(joined(alike, similarity), "vector-links")
+    length = F.size("embedding").alias("length")
+    # A length that only one distinct vector has leaves nothing to compare.
+    lengths = sorted(r["length"] for r in alike.groupBy(length).count().where("count > 1").collect()) or [0]
+    found = reduce(DataFrame.union, [joined(alike.where(length == n), similarity).withColumn("length", F.lit(n)) for n in lengths])
+    found = tables.stored(found, "vector-links")
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     classes = (
-        alike.select("embedding", "id", "copies")
-        .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+        alike.select("embedding", "id", "copies", length)
+        .join(found.groupBy("id", "length").agg(F.sum("links").alias("links")), ["id", "length"], "left")
         .join(roots, "id", "left")
         .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component"))
     )

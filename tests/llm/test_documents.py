@@ -372,3 +372,11 @@ def test_links_match_all_pairs(spark):
     alike = frame.where("vec_id < 400").select(F.col("vec_id").alias("id"), F.lit(1).cast("bigint").alias("copies"), F.transform("embedding", lambda x: x / F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda n, y: n + y * y))).alias("unit"))
     small = embeddings.joined(alike, 0.9, block=32).groupBy("id").agg(F.sum("links").alias("n")).collect()
     assert {(r.id, r.n) for r in small} == {(int(i), int(n) - 1) for i, n in zip(ids, close.sum(axis=1), strict=True) if n > 1}
+
+
+def test_vectors_link_within_each_length(spark):
+    rows = [(k, [1.0, float(k), 0.0]) for k in range(5)] + [(10, [1.0, 0.0]), (11, [1.0, 0.0]), (12, [1.0, 0.1]), (13, [0.0, 1.0]), (20, [2.0]), (21, [3.0]), (30, [1.0] * 4), (31, [1.0] * 4)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.linked(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [got[k] for k in (10, 11, 12, 13)] == [(2, 10), (2, 10), (2, 10), (0, 13)]
+    assert [got[k] for k in (20, 21, 30, 31)] == [(1, 20), (1, 20), (1, 30), (1, 30)]
+    assert [got[k] for k in range(5)] == [(0, 0), (1, 1), (3, 1), (2, 1), (2, 1)]
