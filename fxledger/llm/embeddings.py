@@ -156,14 +156,14 @@ def _compare(x: list[dict], y: list[dict], same: bool, similarity: float) -> tup
     root, root_y = ids.copy(), ids_y.copy()
     changed = bool(rows)
     while changed:
-        before = root.sum(dtype=np.float64), root_y.sum(dtype=np.float64)
+        before = root.copy(), root_y.copy()
         for of, bits in zip(rows, columns, strict=True):
             close = np.unpackbits(bits, axis=1, count=len(ids_y)).astype(bool)
             root[of] = np.minimum(root[of], np.where(close, root_y, np.iinfo(np.int64).max).min(axis=1))
             root_y = np.minimum(root_y, np.where(close, root[of][:, None], np.iinfo(np.int64).max).min(axis=0))
         if same:
             root = root_y = np.minimum(root, root_y)
-        changed = before != (root.sum(dtype=np.float64), root_y.sum(dtype=np.float64))
+        changed = not (np.array_equal(before[0], root) and np.array_equal(before[1], root_y))
     if same:
         return ids[links > 0], links[links > 0], root[links > 0]
     ids, links, root = np.append(ids, ids_y), np.append(links, links_y), np.append(root, root_y)

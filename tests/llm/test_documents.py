@@ -380,3 +380,12 @@ def test_vectors_link_within_each_length(spark):
     assert [got[k] for k in (10, 11, 12, 13)] == [(2, 10), (2, 10), (2, 10), (0, 13)]
     assert [got[k] for k in (20, 21, 30, 31)] == [(1, 20), (1, 20), (1, 30), (1, 30)]
     assert [got[k] for k in range(5)] == [(0, 0), (1, 1), (3, 1), (2, 1), (2, 1)]
+
+
+def test_a_chain_of_large_ids_is_one_component(spark):
+    # Each vector links to its neighbours only; the smallest ids stand far apart.
+    first = 1_700_000_000_000_000_000
+    ids = [first + k for k in (0, 10, 11, 12, 13, 14, 15, 1, 16, 17, 18, 19, 20, 2)]
+    rows = [(i, [math.cos(0.4 * k), math.sin(0.4 * k)]) for k, i in enumerate(ids)]
+    got = embeddings.linked(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.component_id for r in got} == {first} and sum(r.n_links for r in got) == 2 * len(ids) - 2
