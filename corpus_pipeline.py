@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from fxledger.llm import decontamination, language, minhash, packing, tables, toxicity
 
 _KEY = "_document_key"
+#: Benchmark items of fewer words are too common to tell a copy from chance.
+LEAST_ITEM_WORDS = 5
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -50,9 +52,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold ten consecutive words of a benchmark item."""
+    """Drops documents that hold ten consecutive words of a benchmark item, or the whole of
+    an item of five to nine words.  Shorter items drop nothing."""
+    words = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    items = tables.read(spark, sf_dir, "benchmark").where(words >= LEAST_ITEM_WORDS)
     index = tables.stored(decontamination.build_index(_texts(docs)), "postings")
-    return _without(docs, decontamination.find(index, tables.read(spark, sf_dir, "benchmark")), F.col("n_hit") > 0)
+    return _without(docs, decontamination.find(index, items), F.col("n_hit") > 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

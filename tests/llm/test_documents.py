@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fxledger.llm import chat, context_tree, decontamination, embeddings, language, licences, lm_scoring, minhash, packing, pages, tables, toxicity
 
 # Made-up text for the tests.
@@ -64,6 +65,14 @@ def test_phrases_match_a_direct_search(spark, docs):
     assert decontamination.find(index, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_short_items_drop_no_documents(spark, scratch):
+    items = spark.createDataFrame([(1, "The thing!"), (2, "Six words that stand in one"), (3, ITEM), (4, None)], "item_id long, text string")
+    items.write.parquet(f"{scratch}/benchmark.parquet")
+    texts = ["the thing is common", "here six words that stand in one row", "six words that stand apart", f"x {ITEM[:-3]} y", "alpha beta gamma delta epsilon"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()) == [0, 2, 4]
+
+
 def test_proximity_allows_a_word_between(spark):
     docs = spark.createDataFrame([(1, "one two big three"), (2, "three one two")], "doc_id long, text string")
     index = tables.stored(decontamination.build_index(docs), "test-postings")
