@@ -36,3 +36,19 @@ def amount_as_float(c) -> Column:
 def amount_as_double(c) -> Column:
     """The amount as a 64-bit double."""
     return _number(c, "double")
+
+
+def amount_as_decimal(c) -> Column:
+    """The amount exactly, to eight decimal places."""
+    return _number(c, "decimal(38,8)")
+
+
+# A ledger's amount once commas and the spaces around it are gone.
+_LEDGER_AMOUNT = r"^-?[0-9]+(?:\.[0-9]{1,2})?$"
+
+
+def ledger_amount(c) -> Column:
+    """A ledger's amount exactly: an optional minus, digits and at most two decimals,
+    with any commas and surrounding spaces; other text gives NULL."""
+    plain = F.trim(F.replace(_col(c), F.lit(","), F.lit("")))
+    return F.when(plain.rlike(_LEDGER_AMOUNT), plain.try_cast("decimal(38,2)"))

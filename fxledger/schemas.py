@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -83,8 +84,22 @@ RATE_ERRORS = StructType(
     ]
 )
 
+# Lines of account ledgers, each with the balance printed after it.
+LEDGER_LINES = StructType(
+    [
+        StructField("line_id", LongType()),
+        StructField("account_no", StringType()),
+        StructField("currency", StringType()),
+        StructField("posted_on", DateType()),
+        StructField("withdrawal_amt", StringType()),
+        StructField("deposit_amt", StringType()),
+        StructField("balance_amt", StringType()),
+    ]
+)
+
 TABLES = {
     "bank_txn": BANK_TXN,
+    "ledger_lines": LEDGER_LINES,
     "statement_lines": STATEMENT_LINES,
     "fetch_requests": FETCH_REQUESTS,
     "fx_responses": FX_RESPONSES,
