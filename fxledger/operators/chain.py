@@ -1,28 +1,61 @@
-"""Comparing each row with the one before it, in chains of any length.
+"""Following chains of rows of any length: the row before, running totals, last values.
 
 A window over a chain sorts the whole chain in one task, which an account with a tenth
-of all lines doesn't allow.  Here the rows are sorted over all tasks, so a long chain lies
-in several slices.  Within a slice a window finds the row before; the first row of a
-slice gets the last one of the chain's slice before it.
+of all lines doesn't allow.  `in_slices` sorts the rows over all tasks, so a long chain
+lies in several slices.  What the other functions look for is found by a window within
+the slice, or else carried over from the chain's slices before it, of which only one
+summary row each is compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxledger.session import keep
 
+SLICE = "_slice"
+
+
+def in_slices(rows: DataFrame, chain: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
+    """The rows with the number of their slice.  `order` tells all rows of a chain apart.
+    Written once, so that every later step sees the same slices; rows may be left out
+    afterwards."""
+    return keep(rows.repartitionByRange(*chain, *order).withColumn(SLICE, F.spark_partition_id()), "slices")
+
+
+def _carried(rows: DataFrame, chain: tuple[str, ...], summary: Column, combined: Callable[[Column], Column]) -> DataFrame:
+    """The rows with `_carried`: the summaries of the chain's earlier slices, combined."""
+    earlier = Window.partitionBy(*chain).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    summaries = rows.groupBy(*chain, SLICE).agg(summary.alias("_summary"))
+    return rows.join(summaries.select(*chain, SLICE, combined(F.col("_summary")).over(earlier).alias("_carried")), [*chain, SLICE], "left")
+
 
 def with_previous(rows: DataFrame, chain: tuple[str, ...], order: tuple[str, ...], columns: tuple[str, ...]) -> DataFrame:
-    """The rows with `previous`, a struct of `columns` of the row before in `order` (which
-    tells all rows of a chain apart), NULL for the first row of each chain."""
-    sliced = keep(rows.repartitionByRange(*chain, *order).withColumn("_slice", F.spark_partition_id()), "slices")
-    within = Window.partitionBy(*chain, "_slice").orderBy(*order)
-    lasts = sliced.groupBy(*chain, "_slice").agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("_last"))
-    carried = lasts.select(*chain, "_slice", F.lag("_last").over(Window.partitionBy(*chain).orderBy("_slice")).alias("_carried"))
-    found = sliced.withColumn("_within", F.lag(F.struct(*columns)).over(within)).join(carried, [*chain, "_slice"], "left")
-    return found.select(*rows.columns, F.coalesce("_within", "_carried").alias("previous"))
+    """Rows in slices with `previous`, a struct of `columns` of the row before, NULL for
+    the first row of each chain."""
+    found = _carried(rows, chain, F.max_by(F.struct(*columns), F.struct(*order)), F.last)
+    within = F.lag(F.struct(*columns)).over(Window.partitionBy(*chain, SLICE).orderBy(*order))
+    return found.select(*rows.columns, F.coalesce(within, "_carried").alias("previous"))
+
+
+def with_running(rows: DataFrame, chain: tuple[str, ...], order: tuple[str, ...], column: str, name: str) -> DataFrame:
+    """Rows in slices with the sum of `column` over the chain up to and with each row."""
+    found = _carried(rows, chain, F.sum(column), F.sum)
+    so_far = Window.partitionBy(*chain, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum(column).over(so_far) + F.coalesce("_carried", F.lit(0))
+    return found.select(*rows.columns, total.cast(rows.schema[column].dataType).alias(name))
+
+
+def with_last(rows: DataFrame, chain: tuple[str, ...], order: tuple[str, ...], column: str, name: str) -> DataFrame:
+    """Rows in slices with the chain's last value of `column` that is not NULL, up to and
+    with each row."""
+    newest = F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order)))
+    found = _carried(rows, chain, newest, lambda c: F.last(c, ignorenulls=True))
+    so_far = Window.partitionBy(*chain, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return found.select(*rows.columns, F.coalesce(F.last(column, ignorenulls=True).over(so_far), "_carried").alias(name))
 
 
 def filled_months(rows: DataFrame, chain: tuple[str, ...], month: str, until: str) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxledger.functions.amounts import ledger_amount
-from fxledger.operators.chain import filled_months, with_previous
+from fxledger.operators.chain import filled_months, in_slices, with_last, with_previous, with_running
 from fxledger.operators.joins import lookup_join
 from fxledger.operators.replies import current_rates
+from fxledger.session import keep
 from fxledger.sources.tables import read_table
 
-ORDER = ("posted_on", "line_id")
+CHAIN, ORDER = ("account_no",), ("posted_on", "line_id")
 
 
 def _read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def _checked(lines: DataFrame) -> DataFrame:
     """Lines with the one before (`previous`), `gap` (printed minus expected balance,
     NULL if one of the values is unreadable, or for the first line) and `doubled`."""
     compared = ("posted_on", "withdrawal", "deposit", "balance")
-    chained = with_previous(lines, ("account_no",), ORDER, compared)
+    chained = with_previous(in_slices(lines, CHAIN, ORDER), CHAIN, ORDER, compared)
     gap = _sum(F.col("balance"), -F.col("previous.balance"), -F.col("deposit"), F.col("withdrawal"))
     same = F.lit(True)
     for name in compared:
@@ -72,6 +73,25 @@ def balance_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("agrees", agrees)
 
 
+def repair_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger without its doubled lines, with every balance that can be known and, as
+    `missing`, what lost lines must have added just before a line.
+
+    A line that repeats the one before in all but its id is doubled.  An unreadable balance
+    becomes the last readable one plus the deposits and minus the withdrawals since, and
+    is NULL before the first; unreadable amounts count as 0."""
+    kept = _checked(_read_lines(spark, tables_dir)).where("not doubled").drop("previous", "gap", "doubled")
+    kept = kept.na.fill(0, ["withdrawal", "deposit"])
+    kept = keep(kept.withColumn("flow", _sum(F.col("deposit"), -F.col("withdrawal"))), "kept-lines")
+    totals = with_running(kept, CHAIN, ORDER, "flow", "total")
+    # What a readable balance holds beyond the total so far is the level that later lines build on.
+    levels = with_last(totals.withColumn("own_level", _sum(F.col("balance"), -F.col("total"))), CHAIN, ORDER, "own_level", "level")
+    balances = keep(levels.withColumn("balance", F.coalesce("balance", _sum(F.col("level"), F.col("total")))), "balances")
+    chained = with_previous(balances, CHAIN, ORDER, ("balance",))
+    missing = F.coalesce(_sum(F.col("balance"), -F.col("flow"), -F.col("previous.balance")), F.lit(0).cast("decimal(38,2)"))
+    return chained.select("line_id", "account_no", "currency", "posted_on", "withdrawal", "deposit", "balance", missing.alias("missing"))
+
+
 def month_end_balances_sgd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every account held at each month's end, from its first month to the latest of
     the whole ledger, in its own currency and in SGD.
