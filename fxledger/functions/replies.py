@@ -42,9 +42,14 @@ def decode_body(body) -> Column:
     """The body's typed top-level fields; a field of another type reads as NULL, and
     so does ``rates`` with a value that is neither a number nor null.  NULL when the
     body is not one JSON object and nothing else: it is read as the only element of
-    an array, which text after the closing brace would break."""
-    only = F.from_json(F.concat(F.lit("["), _col(body), F.lit("]")), f"array<{BODY_SCHEMA}>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(only) == 1, F.get(only, 0))
+    an array, which text after the closing brace would break.  Text that closes that
+    array itself would not, so a body that could is also read as a field of an object."""
+    body = _col(body)
+    strict = {"allowSingleQuotes": "false"}
+    only = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{BODY_SCHEMA}>", strict)
+    field = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), "body struct<error:boolean>", strict)
+    whole = F.when(body.rlike(r"\}\s*\]"), field["body"].isNotNull()).otherwise(F.lit(True))
+    return F.when((F.size(only) == 1) & whole, F.get(only, 0))
 
 
 def entries_of(rates_map) -> Column:

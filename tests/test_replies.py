@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from fxledger.functions.replies import route
 from fxledger.plans import reference_sql, replies
 from tests.compare import assert_same
 
@@ -66,3 +68,11 @@ def test_bodies_that_are_not_one_json_object_are_malformed(spark):
     rows = [(i, "2017-01-01", 200, body) for i, body in enumerate(bodies)]
     routed = route_replies(spark.createDataFrame(rows, "request_id long, run_date string, http_status int, body string"))
     assert [r.route for r in routed.orderBy("request_id").collect()] == list(bodies.values())
+
+
+def test_text_after_the_object_makes_a_body_malformed(spark):
+    good = '{"rates": {"SGD": 1.25, "USD": 1}, "notes": [{"a": 1}]}'
+    bodies = [good, good + " \n", good + "] junk", good + "]", good + "} {", good + " []", "[" + good + "]", good + "] {}"]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    routes = [r[0] for r in rows.orderBy("i").select(route(F.lit(200), "body")).collect()]
+    assert routes == ["ok", "ok"] + ["malformed_body"] * 6
