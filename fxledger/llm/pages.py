@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -21,45 +21,62 @@ from pyspark.sql import functions as F
 from fxledger.llm import tables
 
 #: Elements whose content is never text of the page.
-UNREAD = ("script", "style", "noscript", "template", "title", "textarea", "select", "iframe", "svg", "math", "object")
+UNREAD = ("script", "style", "noscript", "template", "title", "textarea", "select", "iframe", "svg", "object")
 #: Elements that hold others; their path places a text on the page.
-CONTAINERS = frozenset("html head body div section article main aside nav header footer form table tbody thead tr td th ul ol dl menu dialog figure details fieldset center".split())
+CONTAINERS = frozenset("html head body div section article main aside nav header footer form table tbody thead tr td th ul ol dl menu dialog figure details fieldset center button".split())
 #: Elements that end no word.
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset(
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+    "math mi mn mo ms mtext mrow msub msup msubsup mfrac msqrt mroot munder mover".split()
+)
+#: Elements that end where one of these begins, as their end tags may be left out.
+_ROW_ENDS = ("tr", "td", "th")
+ENDED_BY = {"td": ("td", "th"), "th": ("td", "th"), "tr": _ROW_ENDS, **dict.fromkeys(("tbody", "thead", "tfoot"), ("tbody", "thead", "tfoot", *_ROW_ENDS)), "li": ("li",)}
 #: Containers around the article, by tag, and by a word of their class, id or role.
-AROUND_TAGS = frozenset("head nav aside footer form menu dialog".split())
+AROUND_TAGS = frozenset("head nav aside footer form menu dialog button".split())
 AROUND_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice alert "
+    "ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice alert "
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead comment comments respond disqus reply replies "
     "share sharing social related recommended newsletter subscribe signup login search popup modal overlay widget toolbar pagination".split()
 )
 #: Words for what readers wrote below an article, which is often longer than the article.
-COMMENT_WORDS = frozenset("comment comments respond disqus reply replies".split())
+COMMENT_WORDS = frozenset("comment comments commentlist commentarea respond disqus reply replies reviews".split())
+#: A class with one of these words tells a state of the page, not what the element is.
+STATE_WORDS = frozenset("has no open closed enabled disabled with without".split())
+#: Words that are usual for parts of an article where they don't mark a container.
+CONTAINER_WORDS = frozenset("header masthead banner menu nav".split())
 #: A container with more than this share of the running text is not around the article but
-#: wraps it, whatever its tag and words say; the second share is for comment words.
+#: wraps it, whatever its tag and words say.  Comments do only where nothing else is left,
+#: and then with the second share.
 WRAPPER_SHARE, COMMENT_WRAPPER_SHARE = 0.5, 0.9
 #: Paths with fewer of a host's votes don't count.
 LEAST_VOTES = 0.1
 
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(UNREAD)})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    rf"<!--.*?(?:-->|\Z)|<svg(?:\s[^>]*)?/>|<({'|'.join(UNREAD)})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""",
     re.IGNORECASE | re.DOTALL,
 )
 _WORD = re.compile(r"\w")
+_MAYBE_MARKED = re.compile(rf"hidden|display|{'|'.join(sorted(AROUND_WORDS | COMMENT_WORDS))}", re.IGNORECASE)
+#: Headings belong to what follows them, and void elements hold nothing.
+_UNMARKED = re.compile(r"(?:h[1-6]|br|hr|img|input|link|meta|wbr|source|col|embed|area|base|track|param)\Z")
 _ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 
 @dataclass
 class Container:
-    """`size` is the length of its own running text.  `wraps` is the share of the page's
-    running text above which it isn't around the article, though marked so."""
+    """`step` is its part of the path and `path` a hash of the whole, so that nesting costs
+    no memory.  `size` is the length of its own running text, `comments` whether it is
+    marked as readers' text, `in_article` whether an article or main element holds it."""
 
     parent: int
-    path: str
+    step: str
+    path: int
     around: bool
     tag: str
-    wraps: float = WRAPPER_SHARE
+    comments: bool = False
+    in_article: bool = False
     size: int = 0
 
 
@@ -68,25 +85,39 @@ class Page:
     """Containers in page order, the page itself first, and texts with their container.
     A text of None parts two blocks."""
 
-    containers: list[Container] = field(default_factory=lambda: [Container(-1, "", False, "")])
+    containers: list[Container] = field(default_factory=lambda: [Container(-1, "", 0, False, "")])
     texts: list[tuple[int, str | None]] = field(default_factory=list)
 
 
-def _described(tag: str, attributes: str, parent: Container) -> tuple[str, bool, float]:
-    """A container's step in a path, whether it is marked as around the article, and the
-    share of text that overrules the mark."""
+def _described(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, bool]:
+    """An element's step in a path, whether it is marked as around the article, and whether
+    as readers' comments."""
     found: dict[str, str] = {}
     for name, value in _ATTRIBUTE.findall(attributes) if attributes.strip() else ():
         found.setdefault(name.lower(), value.strip("\"'").lower())
-    classes = sorted({re.sub(r"\d+", "", c) for c in found.get("class", "").split()})
+    classes = sorted({re.sub(r"[\d>]+", "", c) for c in found.get("class", "").split()})
     around = tag in AROUND_TAGS or "hidden" in found or "display:none" in found.get("style", "").replace(" ", "")
-    around |= tag == "header" and not re.search(r">(?:article|main)\b", parent.path)
-    words = set(re.split(r"[^a-z]+", " ".join(found.get(k, "") for k in ("class", "id", "role"))))
-    if tag not in ("html", "body", "article", "main"):
-        around |= not AROUND_WORDS.isdisjoint(words)
-    elif tag == "article":
-        around |= not {"comment", "comments", "reply"}.isdisjoint(re.split(r"[^a-z]+", found.get("class", "")))
-    return ".".join([tag, *filter(None, classes)]), around, WRAPPER_SHARE if COMMENT_WORDS.isdisjoint(words) else COMMENT_WRAPPER_SHARE
+    around |= tag == "header" and not in_article
+    words: set[str] = set()
+    for name in " ".join(found.get(k, "") for k in ("class", "id", "role")).split():
+        parts = set(re.split(r"[^a-z]+", name))
+        words |= parts if STATE_WORDS.isdisjoint(parts) else set()
+    if tag == "article":
+        words &= {"comment", "comments", "reply"}
+    elif tag in ("html", "body", "main"):
+        words = set()
+    elif tag not in CONTAINERS:
+        words -= CONTAINER_WORDS
+    comments = not COMMENT_WORDS.isdisjoint(words)
+    return ".".join([tag, *filter(None, classes)]), around or comments or not AROUND_WORDS.isdisjoint(words), comments
+
+
+def _path(steps: Iterable[str]) -> int:
+    """The hash by which this process knows a path."""
+    path = 0
+    for step in steps:
+        path = hash((path, step))
+    return path
 
 
 def _totals(page: Page, sizes: list[int]) -> list[int]:
@@ -102,7 +133,7 @@ def _settle(page: Page) -> None:
 
     The longest article or main element that isn't marked itself is taken for the article:
     what holds it wraps it.  Wrappers by their share of text are looked for inside it only,
-    but on the whole page if something marked holds it or it has little of the text."""
+    but on the whole page if something marked holds it."""
     containers = page.containers
     if not any(c.around for c in containers):
         return
@@ -115,19 +146,34 @@ def _settle(page: Page) -> None:
             up = containers[up].parent
             if containers[up].around:
                 containers[up].around, scope = False, 0
-        if total[scope] <= (1 - COMMENT_WRAPPER_SHARE) * total[0]:
-            scope = 0
-    inside = [k == scope for k in range(len(containers))]
+    inside, marked = [k == scope for k in range(len(containers))], [c.around for c in containers]
     for k, c in enumerate(containers[1:], 1):
         inside[k] |= inside[c.parent]
-        if c.around and inside[k] and total[k] > c.wraps * total[scope]:
+        marked[k] |= marked[c.parent] and k != scope
+    unmarked = any(c.size and inside[k] and not marked[k] for k, c in enumerate(containers))
+    for k, c in enumerate(containers[1:], 1):
+        share = WRAPPER_SHARE if not c.comments else 1.0 if unmarked else COMMENT_WRAPPER_SHARE
+        if c.around and inside[k] and total[k] > share * total[scope]:
             c.around = False
         c.around |= containers[c.parent].around
 
 
+def _ended(page: Page, open_: int, tag: str) -> int:
+    """The container that is open once the elements have ended that `tag` ends."""
+    if tag not in INLINE and page.containers[open_].tag == "p":
+        open_ = page.containers[open_].parent
+    ends, up = ENDED_BY.get(tag, ()), open_
+    while ends and up and page.containers[up].tag not in ("table", "ul", "ol", "menu"):
+        if page.containers[up].tag in ends:
+            open_ = page.containers[up].parent
+        up = page.containers[up].parent
+    return open_
+
+
 def read_page(source: str) -> Page:
     """The page's containers and texts.  Unclosed elements end with what holds them."""
     page, open_, at, link = Page(), 0, 0, 0
+    extra: set[str] = set()  # tags of marked elements that are no containers by themselves
     for match in _MARKUP.finditer(source):
         _text(page, open_, source[at : match.start()], link)
         at = match.end()
@@ -140,16 +186,25 @@ def read_page(source: str) -> Page:
             page.texts.append((open_, None))
         if tag in CONTAINERS:
             link = 0
-            if not closing:
-                parent = page.containers[open_]
-                step, around, wraps = _described(tag, match.group(4), parent)
-                page.containers.append(Container(open_, f"{parent.path}>{step}", around, tag, wraps))
-                open_ = len(page.containers) - 1
-            else:
+        if closing:
+            if tag in CONTAINERS or tag in extra:
                 up = open_
-                while up and page.containers[up].tag != tag:
+                while up and page.containers[up].tag != tag and not (tag in extra and page.containers[up].tag in CONTAINERS):
                     up = page.containers[up].parent
-                open_ = page.containers[up].parent if up else open_
+                open_ = page.containers[up].parent if up and page.containers[up].tag == tag else open_
+            continue
+        open_ = _ended(page, open_, tag)
+        parent = page.containers[open_]
+        attributes = match.group(4)
+        if tag in CONTAINERS or _MAYBE_MARKED.search(attributes) and not _UNMARKED.match(tag):
+            step, around, comments = _described(tag, attributes, parent.in_article)
+            if tag not in CONTAINERS:
+                if not around:
+                    continue
+                extra.add(tag)
+            in_article = parent.in_article or tag in ("article", "main")
+            page.containers.append(Container(open_, step, hash((parent.path, step)), around, tag, comments, in_article))
+            open_ = len(page.containers) - 1
     _text(page, open_, source[at:], link)
     _settle(page)
     return page
@@ -171,14 +226,18 @@ def chosen_path(page: Page) -> str:
     for k in range(1, len(total)):
         if page.containers[k].parent == best and total[k] and total[k] == total[best] and page.containers[best].tag not in ("article", "main"):
             best = k
-    return page.containers[best].path
+    steps = []
+    while best:
+        steps.append(page.containers[best].step)
+        best = page.containers[best].parent
+    return ">".join(reversed(steps))
 
 
 def text_at(page: Page, path: str) -> str:
     """The text of all containers with this path, without what stands around articles."""
-    inside = []
+    wanted, inside = _path(path.split(">") if path else ()), []
     for c in page.containers:
-        inside.append(not c.around and (c.path == path or (c.parent >= 0 and inside[c.parent])))
+        inside.append(not c.around and (c.path == wanted or (c.parent >= 0 and inside[c.parent])))
     return " ".join("".join(" " if text is None else text for k, text in page.texts if inside[k]).split())
 
 
@@ -207,8 +266,8 @@ def extracted(pages: DataFrame) -> DataFrame:
             texts, used = [], []
             for source, paths in zip(batch.column("html").to_pylist(), batch.column("paths").to_pylist(), strict=True):
                 page = read_page(source or "")
-                has = {c.path for c in page.containers if not c.around and c.path}
-                used.append(next((p for p in paths or () if p in has), None) or chosen_path(page))
+                has = {c.path for c in page.containers if not c.around}
+                used.append(next((p for p in paths or () if _path(p.split(">")) in has), None) or chosen_path(page))
                 texts.append(text_at(page, used[-1]))
             columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64()), pa.array(used, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text", "n_chars", "path"])

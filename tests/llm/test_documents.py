@@ -398,3 +398,40 @@ def test_a_chain_of_large_ids_is_one_component(spark):
     rows = [(i, [math.cos(0.4 * k), math.sin(0.4 * k)]) for k, i in enumerate(ids)]
     got = embeddings.linked(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {r.component_id for r in got} == {first} and sum(r.n_links for r in got) == 2 * len(ids) - 2
+
+
+def main_text(body):
+    page = pages.read_page(f"<body><nav><a href=x>Menu</a></nav>{body}<footer>Foot</footer></body>")
+    return pages.text_at(page, pages.chosen_path(page))
+
+
+def test_page_markup_that_ends_itself_or_is_left_open():
+    assert main_text('<p>A</p><svg class="i" /><p>B</p><title-bar>C</title-bar><svg><text>no</text></svg><p>D') == "A B C D"
+    assert main_text("<article><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> be so.</article>") == "Let x=1 be so."
+    assert main_text("<article><p>Intro<table><tr><td>a<td>b<tr><td>c<table><tr><td>in</table>d</table><p>End</article>") == "Intro a b c in d End"
+
+
+def test_short_articles_are_told_from_long_comments():
+    comments = "".join(f"<li><p>Comment {k}: I don't agree with any of this.</p></li>" for k in range(50))
+    for mark in ("comments", "commentlist", "user-reviews"):
+        assert main_text(f"<article><h1>Title</h1><p>Short text.</p></article><ol class={mark}>{comments}</ol>") == "Title Short text."
+        assert main_text(f"<main><h1>Title</h1><p>Short text.</p><ol class={mark}>{comments}</ol></main>") == "Title Short text."
+
+
+def test_marks_count_on_every_element():
+    around = (
+        '<ins class="adsbygoogle">Buy</ins><p class="ad">Buy<p class="newsletter">Sign up</p><span class="share">Share</span><button>Click</button>'
+    )
+    text = "The article goes on for a while. " * 5
+    assert main_text(f'<article><h1 class="entry-header">Title</h1><p>{text}</p>{around}<p>The end.</p></article>') == f"Title {text}The end."
+
+
+def test_a_table_without_end_tags_stays_small():
+    import tracemalloc
+
+    source = "<table>" + "<tr><td>a<td>b" * 100_000
+    tracemalloc.start()
+    page = pages.read_page(source)
+    assert tracemalloc.get_traced_memory()[1] < 500_000_000
+    tracemalloc.stop()
+    assert len(pages.text_at(page, pages.chosen_path(page)).split()) == 200_000
