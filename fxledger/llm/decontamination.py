@@ -78,8 +78,9 @@ def _by_term(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 @dataclass
 class Block:
     """A bounded part of the test items, by window length: the distinct words, each
-    window as places in them, and each window's item (-1 for a null id)."""
+    window as places in them, and each window's item as its place in `items`, the ids."""
 
+    items: list[int | None]
     terms: np.ndarray
     windows: dict[int, tuple[np.ndarray, np.ndarray]]
 
@@ -87,27 +88,29 @@ class Block:
 def item_blocks(items: DataFrame, window: int, block_words: int) -> Iterator[Block]:
     """The test items (item_id, text) in blocks of about `block_words` words."""
     owned: dict[int, tuple[list, list]] = {}
+    ids: list[int | None] = []
     size = 0
     for row in items.select(F.col("item_id").cast("bigint"), "text").toLocalIterator():
+        ids.append(row["item_id"])
         for chunk in chunks(pa.array([row["text"]], pa.string())):
             hashes = chunk.words(ALPHANUMERIC).hashes()
             if len(hashes):
                 length = min(window, len(hashes))
                 owners, rows = owned.setdefault(length, ([], []))
                 rows.append(np.lib.stride_tricks.sliding_window_view(hashes, length))
-                owners.append(np.full(len(rows[-1]), -1 if row["item_id"] is None else row["item_id"]))
+                owners.append(np.full(len(rows[-1]), len(ids) - 1))
                 size += len(hashes)
         if size >= block_words:
-            yield _block(owned)
-            owned, size = {}, 0
+            yield _block(ids, owned)
+            ids, owned, size = [], {}, 0
     if owned:
-        yield _block(owned)
+        yield _block(ids, owned)
 
 
-def _block(owned: dict[int, tuple[list, list]]) -> Block:
+def _block(ids: list[int | None], owned: dict[int, tuple[list, list]]) -> Block:
     rows = {length: np.concatenate(rows) for length, (_, rows) in owned.items()}
     terms = np.unique(np.concatenate([r.ravel() for r in rows.values()]))
-    return Block(terms, {n: (np.concatenate(owned[n][0]), np.searchsorted(terms, r)) for n, r in rows.items()})
+    return Block(ids, terms, {n: (np.concatenate(owned[n][0]), np.searchsorted(terms, r)) for n, r in rows.items()})
 
 
 def find(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -196,7 +199,7 @@ def _matches(segment: dict, block: Block, slop: int) -> pa.RecordBatch:
             pa.array([segment["segment"]] * len(docs), pa.string()),
             pa.array(docs, pa.int32()),
             pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-            pa.array([sorted(items[d] - {-1}) for d in docs], pa.list_(pa.int64())),
+            pa.array([sorted({block.items[i] for i in items[d]} - {None}) for d in docs], pa.list_(pa.int64())),
         ],
         names=["segment", "no", "spans", "items"],
     )

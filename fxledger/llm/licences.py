@@ -93,12 +93,36 @@ RULES = (
     ("Unlicense", ("unlicense",)),
 )
 
+#: Names by which notices and file headers call a licence.
+NAMES = {
+    "Apache-2.0": ("Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"),
+    "MIT": ("MIT License",),
+    "ISC": ("ISC License",),
+    "BSD-2-Clause": ("BSD 2-Clause License",),
+    "BSD-3-Clause": ("BSD 3-Clause License",),
+    "GPL-2.0-only": ("GNU General Public License v2.0",),
+    "GPL-3.0": ("GNU General Public License v3.0", "GNU General Public License, version 3", "GNU GPLv3"),
+    "MPL-2.0": ("Mozilla Public License 2.0",),
+    "BSL-1.0": ("Boost Software License 1.0",),
+    "Unlicense": ("Unlicense",),
+}
+#: Licences stated by name: "licensed under the ...", whatever is, and as a file's identifier.
+for _licence, _names in NAMES.items():
+    for _verb in ("Licensed", "Released"):
+        for _name in _names:
+            SENTENCES.setdefault(f"{_verb} under the {_name}".lower().replace(" ", "-"), f"{_verb} under the {_name}")
+            RULES += ((_licence, (f"{_verb} under the {_name}".lower().replace(" ", "-"),)),)
+for _licence in sorted({licence for licence, _ in RULES}):
+    SENTENCES[f"spdx-{_licence}"] = f"SPDX-License-Identifier: {_licence}"
+    RULES += ((_licence, (f"spdx-{_licence}",)),)
+
 #: Ends of sentences and clauses, in Java's and Python's syntax: punctuation before white
-#: space (but not that of "v. 2.0"), lines without letters or digits, and places where
-#: fixed wording follows or precedes what each licensor fills in.
+#: space (but not that of "v. 2.0" or before an identifier), dashes between blanks, lines
+#: without letters or digits, and places where fixed wording follows or precedes what each
+#: licensor fills in.
 _SENTENCE_END = (
-    r"(?i)(?<!\bv)[.!?:;]\s|\n[^\w\n]*\n"
-    r"|\s(?=\W?https?://|may\W+(?:not\W+)?be\W+used\W+to\W+endorse\b|\W{0,2}as\W+is\W+and\W+any\b|either\W+version\b|the\W+author\W+s\W+have\b|has\W+waived\b|rights\W+to\b)"
+    r"(?i)(?<!\bv)(?<!license-identifier)[.!?:;]\s|\s[-–—]+\s|\n[^\w\n]*\n"
+    r"|\s(?=(?:licensed|released)\W+under\b|\W?https?://|may\W+(?:not\W+)?be\W+used\W+to\W+endorse\b|\W{0,2}as\W+is\W+and\W+any\b|either\W+version\b|the\W+author\W+s\W+have\b|has\W+waived\b|rights\W+to\b)"
 )
 #: A copyright notice up to the end of its line, where a new sentence begins.
 _COPYRIGHT_LINE = r"(?i)(?:copyright\W{0,3}(?:\(c\)|©|\d{4})|(?:\(c\)|©)\W{0,3}\d{4})[^\n]*"
@@ -117,9 +141,8 @@ def known_parts(sentences: dict[str, str]) -> dict[str, list[str]]:
 
 def sentence_ids(text: Column, pattern: str, ids: dict[str, str]) -> Column:
     """Identifiers of the known parts of a text cut at `pattern`, in order."""
-    # The rarest test comes first: only parts as long as a known one are normalised.
-    shortest, longest = min(map(len, ids)), 2 * max(map(len, ids))
-    whole = F.filter(F.split(text, pattern), lambda s: F.length(s).between(shortest, longest))
+    # Shorter parts need no normalising.  Longer ones do: indents and comment marks may fill them.
+    whole = F.filter(F.split(text, pattern), lambda s: F.length(s) >= min(map(len, ids)))
     names = F.create_map(*(F.lit(x) for known in ids.items() for x in known))
     return F.filter(F.transform(whole, lambda s: F.try_element_at(names, normalised(s))), lambda i: i.isNotNull())
 

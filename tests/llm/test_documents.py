@@ -435,3 +435,25 @@ def test_a_table_without_end_tags_stays_small():
     assert tracemalloc.get_traced_memory()[1] < 500_000_000
     tracemalloc.stop()
     assert len(pages.text_at(page, pages.chosen_path(page)).split()) == 200_000
+
+
+def test_item_ids_may_be_any_number(spark):
+    index = tables.stored(decontamination.build_index(spark.createDataFrame([(1, "one two"), (2, "three four")], "doc_id long, text string")), "test-postings")
+    items = spark.createDataFrame([(-1, "one two"), (0, "one"), (None, "two"), (None, "four")], "item_id long, text string")
+    assert {r.doc_id: (r.items, r.n_hit) for r in decontamination.find(index, items).collect()} == {1: ([-1, 0], 2), 2: ([], 1)}
+
+
+def test_licences_are_found_at_any_indent_and_by_name(spark):
+    import textwrap
+
+    grant = [licences.SENTENCES[k] + "." for k in ("mit-grant", "as-is")]
+    texts = {}
+    for k, (width, indent) in enumerate([(40, " " * 40 + "* "), (40, "// "), (72, "# "), (400, "\t\t")]):
+        texts[k] = "\n".join(textwrap.fill(part, width + len(indent), initial_indent=indent, subsequent_indent=indent) for part in grant)
+    texts[10] = "// SPDX-License-Identifier: MIT\n\nint main() { return 0; }"
+    texts[11] = "This project is licensed under the MIT License - see the LICENSE file for details."
+    texts[12] = "Our library is released under the MIT License. Enjoy."
+    texts[13] = "/* SPDX-License-Identifier: GPL-2.0-only */"
+    texts[14] = "They were licensed under the rules of the MIT License office."
+    found = {r.doc_id: r.licences for r in licences.scan(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert found == dict.fromkeys([0, 1, 2, 3, 10, 11, 12], ["MIT"]) | {13: ["GPL-2.0-only"], 14: []}
