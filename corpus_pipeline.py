@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from fxledger.llm import decontamination, language, minhash, packing, tables, toxicity
 
 _KEY = "_document_key"
-#: Benchmark items of fewer words are too common to tell a copy from chance.
-LEAST_ITEM_WORDS = 5
+#: A benchmark item of fewer words is taken for a common phrase if more than this share of
+#: the documents holds it.
+DISTINCTIVE_WORDS, COMMON_SHARE = 5, 0.001
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -53,11 +54,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold ten consecutive words of a benchmark item, or the whole of
-    an item of five to nine words.  Shorter items drop nothing."""
-    words = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
-    items = tables.read(spark, sf_dir, "benchmark").where(words >= LEAST_ITEM_WORDS)
+    a shorter one.  An item of fewer than five words that more than one document in a
+    thousand holds is a common phrase: it drops nothing."""
+    items = tables.read(spark, sf_dir, "benchmark")
     index = tables.stored(decontamination.build_index(_texts(docs)), "postings")
-    return _without(docs, decontamination.find(index, items), F.col("n_hit") > 0)
+    hits = tables.stored(decontamination.find(index, items).where("n_hit > 0").select("doc_id", F.explode_outer("items").alias("item_id")), "hits")
+    words = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    short = items.where(words < DISTINCTIVE_WORDS).select(F.col("item_id").cast("bigint").alias("item_id"))
+    holders = hits.join(short.distinct(), "item_id", "left_semi").groupBy("item_id").count()
+    common = holders.where(F.col("count") > COMMON_SHARE * docs.count()).select("item_id")
+    return _without(docs, hits.join(common, "item_id", "left_anti"), F.lit(True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
