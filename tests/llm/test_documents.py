@@ -457,3 +457,10 @@ def test_licences_are_found_at_any_indent_and_by_name(spark):
     texts[14] = "They were licensed under the rules of the MIT License office."
     found = {r.doc_id: r.licences for r in licences.scan(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
     assert found == dict.fromkeys([0, 1, 2, 3, 10, 11, 12], ["MIT"]) | {13: ["GPL-2.0-only"], 14: []}
+
+
+def test_short_items_drop_the_few_documents_that_hold_them(spark, scratch):
+    spark.createDataFrame([(1, "Zork blim!"), (2, "the")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 7, "a zork blim").otherwise("the text").alias("text"))
+    kept = {r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()}
+    assert kept == set(range(3000)) - {7}
