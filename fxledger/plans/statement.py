@@ -42,10 +42,12 @@ def land_csv(
     csv_path: str,
     output: str,
     save_mode: str = "errorifexists",
+    columns: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Land statement CSV files (header names, every column text, values unchanged)
-    as a Parquet folder; by default fail when the target exists."""
-    read_statement_csv(spark, csv_path).write.mode(save_mode).parquet(output)
+    as a Parquet folder; by default fail when the target exists.  Naming the files'
+    common ``columns`` saves a pass over their text."""
+    read_statement_csv(spark, csv_path, columns).write.mode(save_mode).parquet(output)
     return spark.read.parquet(output)
 
 

@@ -20,10 +20,13 @@ from fxledger.operators.joins import lookup_join
 from fxledger.session import keep
 
 
-def read_statement_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_statement_csv(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Statement CSV files with a header line: columns named by each file's own
     header, all text, no type inference; a column that a file lacks is NULL there.
-    Quoted fields may hold commas; ``""`` is a quote."""
+    Quoted fields may hold commas; ``""`` is a quote.
+
+    Finding the headers takes a pass over the text of its own.  If ``columns`` names the
+    header that all files have, there is none, and a file with another one raises."""
     reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
@@ -31,6 +34,8 @@ def read_statement_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
     )
+    if columns:
+        return reader.schema(", ".join(f"`{c}` string" for c in columns)).csv(path)
     files = _file_headers(spark, path)
     headers = [r.header for r in files.select("header").distinct().orderBy("header").toLocalIterator()]
     if len(headers) < 2:
