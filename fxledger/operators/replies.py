@@ -105,9 +105,13 @@ def current_rates(responses: DataFrame, pivot: str = PIVOT_CURRENCY, stamp=None)
 def error_rows(responses: DataFrame, stamp, pivot: str = PIVOT_CURRENCY) -> DataFrame:
     """One error row per reply whose route is not ``ok``, with the body's error
     fields (NULL when absent or of another type) and the route as ``reason``."""
+    return decoded_error_rows(decode_replies(responses, pivot), stamp)
+
+
+def decoded_error_rows(decoded: DataFrame, stamp) -> DataFrame:
+    """:func:`error_rows` of replies that are decoded already."""
     stamp_col = F.lit(stamp) if isinstance(stamp, str) else stamp
-    decoded = decode_replies(responses, pivot).where(F.col("route") != F.lit("ok"))
-    return decoded.select(
+    return decoded.where(F.col("route") != F.lit("ok")).select(
         "request_id",
         "run_date",
         *error_fields("body", "decoded"),
