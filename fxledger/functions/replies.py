@@ -135,3 +135,11 @@ def error_fields(body, decoded) -> list[Column]:
         typed = F.when(variant.isNull() | kind.isin(*types), decoded[name])
         out.append(typed.alias(name))
     return out
+
+
+def pivot_rates(entries, pivot: str = PIVOT_CURRENCY) -> Column:
+    """An ok reply's rates as a map from code to units per one unit of the pivot."""
+    per_usd = pivot_value(entries, pivot)
+    return F.map_from_entries(
+        F.transform(_col(entries), lambda e: F.struct(e["key"], F.try_divide(e["value"], per_usd)))
+    )
