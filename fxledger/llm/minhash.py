@@ -5,8 +5,8 @@ A document is the set of its distinct word shingles.  Documents that share a ban
 of MinHash samples meet in a bucket.  Buckets may hold a large part of all rows, so
 pairs are taken in three steps, each from what the last left apart: every member
 with its bucket's smallest id; members in neighbouring places of a random order;
-and, where a bucket still spans several components, the pairs across them.  Pairs
-inside a component add nothing and are never listed.  In each step the odd sketch,
+and, where a bucket still spans several components, the pairs across them, tile by tile.
+Pairs inside a component add nothing and are never listed.  In each step the odd sketch,
 a bitmap holding the parity of the hashed samples, tells from the number of
 differing bits which pairs can't reach the threshold.  A second bitmap holds the parity
 of the whole set: two sets differ in at least as many shingles as their bitmaps do in
@@ -34,6 +34,8 @@ MISS_CHANCE = 1e-5
 SKETCH_BITS = 2048
 #: Standard deviations of its estimate that a pair may fall short by.
 SKETCH_MARGIN = 4.0
+#: Members of a bucket that one task compares with as many others.
+TILE_MEMBERS = 4096
 #: Bits that hold the parity of a whole shingle set.
 PARITY_BITS = 1024
 SIGNATURE_SCHEMA = "doc_id bigint, n_shingles bigint, set_hash string, bands array<bigint>, sketch array<bigint>, parity array<bigint>"
@@ -165,6 +167,19 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, threshold: float)
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
 
 
+def tiled(members: DataFrame, tile: int = TILE_MEMBERS) -> tuple[DataFrame, DataFrame]:
+    """Two sides of a join on bucket, first and second in which any two members of a
+    bucket (bucket, size, doc_id) meet: once, or in both orders if first = second.
+
+    The members of a large bucket are dealt into tiles of about `tile`, and each pair of
+    tiles is a key of its own, so that no task compares a whole bucket."""
+    last = F.ceil(F.col("size") / tile) - 1
+    dealt = members.withColumn("tile", F.pmod(F.xxhash64("doc_id"), last + 1)).withColumn("last", last)
+    left = dealt.select("*", F.col("tile").alias("first"), F.explode(F.sequence("tile", "last")).alias("second"))
+    right = dealt.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), "tile")).alias("first"), F.col("tile").alias("second"))
+    return left, right
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
     """Each document of `docs` (doc_id, text) with its component of near-duplicates.
 
@@ -200,8 +215,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     def apart(links: DataFrame) -> DataFrame:
         """Members of buckets that span several components."""
         named = members.join(links.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        open_ = named.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
-        return tables.stored(named.join(open_, "bucket", "left_semi"), "open-buckets")
+        spans = named.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
+        return tables.stored(named.join(spans.where("x != y").select("bucket", "size"), "bucket"), "open-buckets")
 
     wanted = docs.select(F.col("doc_id").cast("bigint"), "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     links = connected_components(checked(members.select(F.col("low").alias("a"), F.col("doc_id").alias("b"))))
@@ -212,10 +227,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     )
     left = apart(links).join(distinct.select("doc_id", "n_shingles", "parity", "sketch", "bands"), "doc_id")
     earlier = F.zip_with(F.expr("slice(x.bands, 1, x.band)"), F.expr("slice(y.bands, 1, x.band)"), lambda a, b: a == b)
-    cross = left.alias("x").join(
-        left.alias("y"),
+    x, y = tiled(left)
+    cross = x.alias("x").join(
+        y.alias("y"),
         (F.col("x.bucket") == F.col("y.bucket"))
-        & (F.col("x.doc_id") < F.col("y.doc_id"))
+        & (F.col("x.first") == F.col("y.first"))
+        & (F.col("x.second") == F.col("y.second"))
+        & ((F.col("x.first") < F.col("x.second")) | (F.col("x.doc_id") < F.col("y.doc_id")))
         & (F.col("x.component") != F.col("y.component"))
         & (F.col("x.band") == F.col("y.band"))
         & may_reach("x", "y", threshold)
