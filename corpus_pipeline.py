@@ -57,7 +57,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     a shorter one.  An item of fewer than five words that more than one document in a
     thousand holds is a common phrase: it drops nothing."""
     items = tables.read(spark, sf_dir, "benchmark")
-    index = tables.stored(decontamination.build_index(_texts(docs)), "postings")
+    index = tables.stored(decontamination.build_index(_texts(docs)), "postings", wide=True)
     hits = tables.stored(decontamination.find(index, items).where("n_hit > 0").select("doc_id", F.explode_outer("items").alias("item_id")), "hits")
     words = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
     short = items.where(words < DISTINCTIVE_WORDS).select(F.col("item_id").cast("bigint").alias("item_id"))

@@ -353,7 +353,7 @@ def _aligned_in_parts(docs: DataFrame, paths: tuple[str, str], size: int) -> Dat
 
     cut_schema = pa.schema([("row", pa.int64()), ("part", pa.int64()), ("doc_id", pa.int64()), ("text", pa.string()), ("begin", pa.int64()), ("end", pa.int64())])
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    ranges = tables.stored(rows.mapInArrow(cut, "row bigint, part bigint, doc_id bigint, text string, begin bigint, end bigint"), "ranges")
+    ranges = tables.stored(rows.mapInArrow(cut, "row bigint, part bigint, doc_id bigint, text string, begin bigint, end bigint"), "ranges", wide=True)
     parts = ranges.agg(F.coalesce(F.max("part"), F.lit(0)) + 1).first()[0]
     fragments = ranges.repartition("row", "part").mapInArrow(align, FRAGMENT_SCHEMA)
     while parts > 1:
@@ -390,7 +390,7 @@ def align(docs: DataFrame, a_path: str, b_path: str, range_chars: int = RANGE_CH
     is_long = F.coalesce(F.char_length("text") > 2 * range_chars, F.lit(False))
     paths = (a_path, b_path)
     segments = _aligned(docs.where(~is_long), paths).unionAll(_aligned_in_parts(docs.where(is_long), paths, range_chars))
-    segments = tables.stored(segments, "aligned")
+    segments = tables.stored(segments, "aligned", wide=True)
     of_segment = segments.select("segment", F.posexplode(F.arrays_zip("pairs", "docs")).alias("place", "p"))
     of_segment = of_segment.select("segment", "place", F.col("p.pairs").alias("pair"), F.col("p.docs").alias("docs"))
     counts = tables.stored(of_segment.groupBy("pair").agg(F.sum("docs").alias("count")), "pair-counts")

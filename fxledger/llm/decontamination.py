@@ -226,7 +226,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns doc_id, n_words, n_hit, n_items, items_sha256 (of the item ids, sorted
     as strings and joined by commas) and contaminated, a row per document."""
-    index = tables.stored(build_index(tables.read(spark, folder, "documents")), "postings")
+    index = tables.stored(build_index(tables.read(spark, folder, "documents")), "postings", wide=True)
     names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
     return find(index, tables.read(spark, folder, "benchmark")).select(
         "doc_id",

@@ -191,7 +191,7 @@ def joined(vectors: DataFrame, similarity: float, block: int = BLOCK_VECTORS) ->
     pairs = spark.createDataFrame(near_blocks(low, high, distance), "a bigint, b bigint")
     named = spark.createDataFrame([(b["key"], g) for b, g in zip(boxes, groups, strict=True)], "key bigint, group bigint")
     parts = blocks.select(F.xxhash64("ids").alias("key"), F.struct("ids", "copies", "units").alias("part")).join(named, "key")
-    content = tables.stored(parts.groupBy("group").agg(F.collect_list("part").alias("parts")), "full-blocks")
+    content = tables.stored(parts.groupBy("group").agg(F.collect_list("part").alias("parts")), "full-blocks", wide=True)
     both = pairs.join(content.toDF("a", "x"), "a").join(content.toDF("b", "y"), "b").select((F.col("a") == F.col("b")).alias("same"), "x", "y")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
