@@ -4,7 +4,8 @@ Instead of keeping a queue of lots, both sides are laid along one line: the runn
 total of a pool's inflows.  Each inflow covers a stretch of that line, and so does the
 covered part of each outflow, in order.  Where stretches overlap, that outflow used that
 inflow.  All of it is window functions over sums per pool and day, so a pool with
-millions of entries needs one row a day here.
+millions of entries needs one row a day here.  The rows are dealt by pool once and sorted
+twice, by day and along the line, whatever the number of entries.
 """
 
 from __future__ import annotations
@@ -31,21 +32,22 @@ def match_first_in_first_out(daily: DataFrame, pool: tuple[str, ...], day: str)
     # By how much outflows have ever run ahead of inflows: all that was never covered.
     ahead = F.greatest(F.max(F.col("out_total") - F.col("in_total")).over(so_far), F.lit(0))
     totals = totals.withColumn("short_total", ahead.cast("decimal(36,8)"))
+    before = F.coalesce(F.lag("short_total").over(Window.partitionBy(*pool).orderBy(day)), F.lit(0))
+    totals = totals.withColumn("uncovered", (F.col("short_total") - before).cast("decimal(38,8)"))
+    side = F.explode(F.array_compact(F.array(F.when(F.col("inflow") > 0, F.lit("in")), F.when(F.col("outflow") > 0, F.lit("out")))))
+    stretches = totals.withColumn("side", side)
+    is_in, is_out = F.col("side") == "in", F.col("side") == "out"
     covered_total = (F.col("out_total") - F.col("short_total")).cast("decimal(36,8)")
-    ins = totals.where("inflow > 0").select(*pool, F.col("in_total").alias("end"), F.col("price").alias("in_price"), F.lit(None).cast("string").alias("out_day"))
-    outs = totals.where("outflow > 0").select(*pool, covered_total.alias("end"), F.lit(None).cast("double").alias("in_price"), F.col(day).alias("out_day"))
-    stretches = ins.unionAll(outs)
-    along = Window.partitionBy(*pool).orderBy("end", F.col("out_day").asc_nulls_first())
-    onwards = along.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    stretches = stretches.withColumn("end", F.when(is_in, F.col("in_total")).otherwise(covered_total))
+    # From the line's end to its start, what a stretch belongs to has always been seen before.
+    back = Window.partitionBy(*pool).orderBy(F.desc("end"), F.desc("side"), F.desc(day))
+    seen = back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = F.struct(day, F.col("outflow").cast("decimal(38,8)").alias("outflow"), "uncovered", "price")
     used = stretches.select(
         *pool,
-        (F.col("end") - F.coalesce(F.lag("end").over(along), F.lit(0))).alias("amount"),
-        F.first("in_price", ignorenulls=True).over(onwards).alias("in_price"),
-        F.first("out_day", ignorenulls=True).over(onwards).alias(day),
-    )
-    used = used.where((F.col("amount") > 0) & F.col(day).isNotNull())
-    costs = used.groupBy(*pool, day).agg(F.sum(F.col("amount").cast("double") / F.col("in_price")).alias("cost"))
-    before = F.coalesce(F.lag("short_total").over(Window.partitionBy(*pool).orderBy(day)), F.lit(0))
-    out = totals.select(*pool, day, "outflow", (F.col("short_total") - before).cast("decimal(38,8)").alias("uncovered"), "price")
-    found = out.where("outflow > 0").join(costs, [*pool, day], "left")
-    return found.select(*pool, day, F.col("outflow").cast("decimal(38,8)").alias("outflow"), "uncovered", "price", F.coalesce("cost", F.lit(0.0)).alias("cost"))
+        (F.col("end") - F.coalesce(F.lead("end").over(back), F.lit(0))).alias("amount"),
+        F.last(F.when(is_in, F.col("price")), ignorenulls=True).over(seen).alias("in_price"),
+        F.last(F.when(is_out, out), ignorenulls=True).over(seen).alias("out"),
+    ).where(F.col("out").isNotNull())
+    cost = F.sum(F.when(F.col("amount") > 0, F.col("amount").cast("double") / F.col("in_price")))
+    return used.select(*pool, "out.*", "amount", "in_price").groupBy(*pool, day, "outflow", "uncovered", "price").agg(F.coalesce(cost, F.lit(0.0)).alias("cost"))

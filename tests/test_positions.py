@@ -57,6 +57,14 @@ def test_withdrawals_beyond_the_stock_are_never_covered_later(spark):
     assert all(out[d][:2] == expected[d][:2] and math.isclose(out[d][2], expected[d][2]) for d in out)
 
 
+def test_matching_deals_and_sorts_its_rows_once_a_pass(spark, capsys):
+    """A task's memory grows with each further sort and copy of the rows."""
+    daily = spark.range(9).selectExpr("id % 2 pool", "cast(id as string) day", "cast(id as decimal(38,8)) inflow", "cast(1 as decimal(38,8)) outflow", "1D price")
+    match_first_in_first_out(daily, ("pool",), "day").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count(" Sort [") == 2 and "unboundedfollowing" not in plan
+
+
 @pytest.mark.parametrize("level", [99, 95.5, 0])
 def test_value_at_risk_matches_sorted_outcomes(spark, odd_dir, level):
     known = plainly.rates(spark, odd_dir)
