@@ -77,7 +77,8 @@ class AwaitingConversion:
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Cached as read, a large file would be one large block, which one task reads whole.
+        batch = batch.hint("rebalance").persist()
         try:
             self._convert(batch, MonthTables(batch.sparkSession, self.root, batch_id))
         finally:

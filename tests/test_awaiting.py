@@ -92,3 +92,24 @@ def test_a_line_is_held_then_converted_or_released(spark, scratch):
     run([_line("x", "01-Mar-19", "01-Mar-19")], [_reply(9, "2019-03-01", "2019-03-02 00:00:00", 3), _reply(10, "2019-03-01", "2019-03-08 00:00:00", 4)])
     assert state() == {"x": (9, 30.0), "y": (None, None), "z": (None, None)}
     assert awaiting.awaited_lines(spark, root).count() == 4
+
+
+def test_a_large_file_is_cached_in_many_blocks(spark, scratch, odd_dir, monkeypatch):
+    """One block for a whole file would have to be read by one task."""
+    blocks, frames = [], type(spark.range(1))
+    persist = frames.persist
+
+    def counted(frame, *level):
+        kept = persist(frame, *level)
+        blocks.append(kept.select(F.spark_partition_id()).distinct().count())
+        return kept
+
+    monkeypatch.setattr(frames, "persist", counted)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        awaiting.convert_awaiting_stream(spark, f"{odd_dir}/{{bank_txn.parquet}}", f"{odd_dir}/{{fx_responses.parquet}}", f"{scratch}/out")
+    finally:
+        spark.conf.set(size, before)
+    assert min(blocks) > 2
