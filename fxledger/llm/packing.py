@@ -31,6 +31,8 @@ END_TOKEN = 2
 UNITS = 256
 #: Ranks within a length are counted in this many groups.
 RANK_GROUPS = 256
+#: New words that are encoded as one text.
+JOINED_WORDS = 50
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
 
@@ -46,7 +48,7 @@ class WordEncoder:
     """Token ids of texts, each distinct word encoded once.
 
     Only for tokenizers in which no token and no normalisation reaches across ASCII
-    white space.  At `limit` distinct words the memory starts anew."""
+    white space.  At `limit` distinct words, those met only once are forgotten."""
 
     END = b" "
 
@@ -55,27 +57,61 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.end_token, self.limit = Tokenizer.from_file(path), end_token, limit
-        self._restart()
-
-    def _restart(self) -> None:
         self.known, self.ids, self.ends = _Known({self.END: 0}), array("I", [self.end_token]), array("q", [0, 1])
+        self.uses = np.zeros(1, np.int64)
+        special = [(i, token.content) for i, token in self.tokenizer.get_added_tokens_decoder().items() if token.special]
+        self.mark_id, self.mark = min(special, default=(None, None))
+
+    def _forget(self) -> None:
+        """Keeps the words met most often since the last time, at most half of the limit."""
+        often = np.argsort(-self.uses, kind="stable")[: self.limit // 2]
+        kept = np.union1d(0, often[self.uses[often] > 1])
+        words, ids, ends = list(self.known), self.ids, self.ends
+        self.known, self.ids, self.ends = _Known(), array("I"), array("q", [0])
+        for number in kept.tolist():
+            self.known[words[number]] = len(self.known)
+            self.ids.extend(ids[ends[number] : ends[number + 1]])
+            self.ends.append(len(self.ids))
+        self.uses = np.zeros(len(kept), np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes new words, many in one text, with a special token behind each: no token
+        reaches across it.  Words that hold that token themselves are encoded one by one."""
+        groups = [words[at : at + JOINED_WORDS] for at in range(0, len(words), JOINED_WORDS)]
+        for at in range(0, len(groups) if self.mark else 0, 200):
+            texts = [self.mark.join([*group, ""]) for group in groups[at : at + 200]]
+            for group, encoded in zip(groups[at : at + 200], self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+                ids = np.array(encoded.ids, np.uint32)
+                marks = np.flatnonzero(ids == self.mark_id)
+                if len(marks) == len(group):
+                    self.ends.frombytes((marks - np.arange(len(marks)) + len(self.ids)).astype(np.int64).tobytes())
+                    self.ids.frombytes(ids[ids != self.mark_id].tobytes())
+                else:
+                    self._learn_singly(group)
+        if not self.mark:
+            self._learn_singly(words)
+
+    def _learn_singly(self, words: list[str]) -> None:
+        for encoded in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
+            self.ids.extend(encoded.ids)
+            self.ends.append(len(self.ids))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each closed by the end token, and where each ends."""
         if len(self.known) > self.limit:
-            self._restart()
-        before, numbers, counts = len(self.known), array("q"), []
+            self._forget()
+        before, numbers, counts = len(self.known), [], []
         for text in texts:
             words = (text if b"<|" in text else text.lower()).split()  # special tokens are matched as written
             words.append(self.END)
-            numbers.extend(map(self.known.__getitem__, words))
+            numbers.append(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))
             counts.append(len(words))
-        new = [word.decode() for word in list(self.known)[before:]] if len(self.known) > before else []
-        for at in range(0, len(new), 10_000):
-            for encoded in self.tokenizer.encode_batch_fast(new[at : at + 10_000], add_special_tokens=False):
-                self.ids.extend(encoded.ids)
-                self.ends.append(len(self.ids))
-        flat, ends, words = np.array(self.ids, np.uint32), np.array(self.ends), np.array(numbers)
+        if len(self.known) > before:
+            self._learn([word.decode() for word in list(self.known)[before:]])
+        flat, ends, words = np.array(self.ids, np.uint32), np.array(self.ends), np.concatenate(numbers)
+        uses = np.bincount(words, minlength=len(self.known))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
         sizes = ends[words + 1] - ends[words]
         stops = np.cumsum(sizes)
         return flat[np.repeat(ends[words] - stops + sizes, sizes) + np.arange(stops[-1])], stops[np.cumsum(counts) - 1]
