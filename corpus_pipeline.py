@@ -22,10 +22,13 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn(_KEY, F.xxhash64("doc_id", "text"))
 
 
-def _without(docs: DataFrame, judged: DataFrame, rejected: Column) -> DataFrame:
-    """The documents but for those that `judged` (by key, as doc_id) rejects."""
+def _without(docs: DataFrame, judged: DataFrame, rejected: Column, once: bool = False) -> DataFrame:
+    """The documents but for those that `judged` (by key, as doc_id) rejects; `once`: a
+    single row of those that repeat both id and text."""
     keys = tables.stored(judged.where(rejected).select(F.col("doc_id").alias(_KEY)).distinct(), "rejected")
-    return _keyed(docs).join(keys, _KEY, "left_anti").drop(_KEY)
+    left = _keyed(docs).join(keys, _KEY, "left_anti")
+    # With the key among the columns, rows that the join has dealt by it aren't dealt again.
+    return (left.dropDuplicates([_KEY, "doc_id", "text"]) if once else left).drop(_KEY)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates: five-word shingles, 0.8."""
     groups = minhash.near_duplicates(_texts(docs), shingle=5, threshold=0.8)
-    return _without(docs.dropDuplicates(["doc_id", "text"]), groups, ~F.col("kept"))
+    return _without(docs, groups, ~F.col("kept"), once=True)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -194,11 +194,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     copies = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash").agg(F.min("doc_id").alias("first"))
     same = signed.select("doc_id", "set_hash").join(copies, "set_hash").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a != b")
     distinct = signed.join(copies.select(F.col("first").alias("doc_id"), "set_hash"), ["doc_id", "set_hash"], "left_semi")
-    rows = distinct.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    members = rows.select(F.xxhash64("band", "key").alias("bucket"), "band", "doc_id")
-    shared = members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
-    members = tables.stored(members.join(shared.select("bucket", "low"), "bucket"), "buckets")
-    sketches = distinct.select("doc_id", "n_shingles", "parity", "sketch")
+    rows = distinct.select("doc_id", F.posexplode("bands").alias("band", "key")).select(F.xxhash64("band", "key").alias("bucket"), "doc_id")
+    bucket = Window.partitionBy("bucket")
+    ranges = rows.select("bucket", "doc_id", F.min("doc_id").over(bucket).alias("low"), F.max("doc_id").over(bucket).alias("high"))
+    members = tables.stored(ranges.where("low != high").drop("high"), "buckets")
+    # Most documents share no bucket.  What the others are compared by is set apart once,
+    # so that no later join moves the whole corpus.
+    candidates = members.select("doc_id").distinct()
+    sketches = tables.stored(signed.select("doc_id", "n_shingles", "parity", "sketch").join(candidates, "doc_id", "left_semi"), "sketches")
+    texts = tables.stored(docs.select(F.col("doc_id").cast("bigint"), "text").join(candidates, "doc_id", "left_semi"), "texts")
 
     def checked(pairs: DataFrame) -> DataFrame:
         near = (
@@ -210,7 +214,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
             .where(may_reach("x", "y", threshold))
             .select("a", "b")
         )
-        return confirmed(near, wanted, shingle, threshold)
+        return confirmed(near, texts, shingle, threshold)
 
     def apart(links: DataFrame) -> DataFrame:
         """Members of buckets that span several components."""
@@ -218,16 +222,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
         spans = named.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
         return tables.stored(named.join(spans.where("x != y").select("bucket", "size"), "bucket"), "open-buckets")
 
-    wanted = docs.select(F.col("doc_id").cast("bigint"), "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     links = connected_components(checked(members.select(F.col("low").alias("a"), F.col("doc_id").alias("b"))))
     near = Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id", "bucket"), "doc_id")
     left = apart(links).select("component", F.lag("component").over(near).alias("other"), F.col("doc_id").alias("a"), F.lag("doc_id").over(near).alias("b"))
     links = connected_components(
         links.toDF("a", "b").unionAll(checked(left.where("component != other").select("a", "b")))
     )
-    left = apart(links).join(distinct.select("doc_id", "n_shingles", "parity", "sketch", "bands"), "doc_id")
-    earlier = F.zip_with(F.expr("slice(x.bands, 1, x.band)"), F.expr("slice(y.bands, 1, x.band)"), lambda a, b: a == b)
-    x, y = tiled(left)
+    left = apart(links)
+    buckets = left.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets"))
+    x, y = tiled(left.join(sketches, "doc_id").join(buckets, "doc_id"))
     cross = x.alias("x").join(
         y.alias("y"),
         (F.col("x.bucket") == F.col("y.bucket"))
@@ -235,12 +238,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
         & (F.col("x.second") == F.col("y.second"))
         & ((F.col("x.first") < F.col("x.second")) | (F.col("x.doc_id") < F.col("y.doc_id")))
         & (F.col("x.component") != F.col("y.component"))
-        & (F.col("x.band") == F.col("y.band"))
         & may_reach("x", "y", threshold)
-        & ~F.exists(earlier, lambda shared: shared),  # a pair counts in the first band it shares
+        & (F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("x.bucket")),  # a pair counts in one bucket
     )
     cross = cross.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))  # distinct, with sketches compared
-    links = links.toDF("a", "b").unionAll(confirmed(cross, wanted, shingle, threshold))
+    links = links.toDF("a", "b").unionAll(confirmed(cross, texts, shingle, threshold))
     found = connected_components(links.unionAll(same))
     return (
         signed.select("doc_id", "n_shingles")
